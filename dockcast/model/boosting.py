@@ -5,8 +5,9 @@ does not improve.  Here the held-out loss curve of a fitted model
 (``evaluateEachIteration``) is scanned with the patience rule, and the model is
 refitted at the best round.  With the default full-data, all-features trees a
 refit reproduces the prefix of a longer fit exactly, so fitting in growing
-stages (200, 400, 600 rounds) gives the same result as one 600-round fit while
-usually training far fewer trees.
+stages (10, 200, 600 rounds) gives the same result as one 600-round fit while
+usually training far fewer trees: a fit whose training loss reaches zero is
+settled after a short first stage, since later rounds cannot change it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ class TreeParams:
     max_rounds: int = 600
     step_size: float = 0.1
     patience: int = 100
-    first_stage: int = 150
+    # Round budgets tried in turn.  A short first stage settles fits whose
+    # training loss reaches zero early; later stages grow towards the cap.
+    stages: tuple[int, ...] = (10, 200, 600)
     seed: int = 42
     max_bins: int = 32
 
@@ -93,14 +96,13 @@ def fit_with_early_stopping(train: DataFrame, held_out: DataFrame, params: TreeP
     if not has_held_out:
         model = _regressor(params, params.max_rounds).fit(train)
         return BoostedModel(model, params.max_rounds, params.max_rounds)
-    rounds = min(params.first_stage, params.max_rounds)
-    while True:
+    budgets = sorted({min(s, params.max_rounds) for s in params.stages} | {params.max_rounds})
+    for rounds in budgets:
         model = _regressor(params, rounds).fit(train)
         losses = list(model.evaluateEachIteration(held_out, "squared"))
         best, stopped = best_round(losses, params.patience)
-        if stopped or rounds >= params.max_rounds or _converged(model, train):
+        if stopped or _converged(model, train):
             break
-        rounds = min(rounds * 2, params.max_rounds)
     fitted = rounds
     if best < rounds:
         model = _regressor(params, best).fit(train)
