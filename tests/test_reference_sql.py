@@ -1,0 +1,24 @@
+"""Every report with an exact answer equals its reference SQL (DuckDB)."""
+
+import os
+
+import pytest
+
+from dockcast import jobs
+from dockcast.sql import reference_sql
+from dockcast.testing import compare
+
+SQL = reference_sql()
+
+
+def _folders():
+    root = os.environ["TEST_DATA_DIR"]
+    names = ["sf0.01", "odd"]
+    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, folder, name):
+    ok, message = compare(getattr(jobs, name)(spark, folder), folder, SQL[name])
+    assert ok, message
