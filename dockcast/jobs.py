@@ -468,3 +468,50 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.station_errors(_backfill_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the snapshot ingest stream over the landed pages until it has
+    caught up, and return what it ingested."""
+    from dockcast.streaming.ingest import read_ingested, stream_snapshots as start
+
+    out = fresh_dir(spark, "stream_snapshots")
+    query = start(
+        spark, data_dir, _accepted(spark, data_dir), out, largest_id(_t(spark, data_dir, "snapshots")),
+        trigger={"availableNow": True}, file_glob="feed_pages.parquet",
+    )
+    query.awaitTermination()
+    return read_ingested(spark, out, SNAPSHOTS)
+
+
+def stream_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    from dockcast.streaming.ingest import read_ingested, stream_weather as start
+
+    out = fresh_dir(spark, "stream_weather")
+    query = start(
+        spark, data_dir, out, largest_id(_t(spark, data_dir, "weather_obs")),
+        trigger={"availableNow": True}, file_glob="weather_pages.parquet",
+    )
+    query.awaitTermination()
+    return read_ingested(spark, out, WEATHER_OBS)
+
+
+def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forecasting stream over the stored snapshots until it has
+    caught up: one run at the newest reading.  Returns the published
+    predict_all rows; the comparison lands beside them in ``now_all``."""
+    from dockcast.streaming.forecast import stream_forecasts as start
+
+    def history():
+        return _t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), _t(spark, data_dir, "forecast_log")
+
+    out = fresh_dir(spark, "stream_forecasts")
+    query = start(
+        spark, data_dir, history, out, trigger={"availableNow": True}, file_glob="snapshots.parquet",
+        params=FORECAST_PARAMS,
+    )
+    query.awaitTermination()
+    return read_back(spark, f"{out}/predict_all", COMBINED)
