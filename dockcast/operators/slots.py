@@ -33,6 +33,9 @@ def dedup_slots(snapshots: DataFrame, group_cols: list[str] | None = None) -> Da
     keys = [*(group_cols or []), "station_id", "slot"]
     df = snapshots if "slot" in snapshots.columns else with_slot(snapshots)
     payload = [c for c in df.columns if c not in keys]
+    if payload == ["id", COUNT] or payload == [COUNT, "id"]:
+        # A fixed-width buffer: planned as a hash aggregate, no sort.
+        return df.groupBy(*keys).agg(F.min("id").alias("id"), F.min_by(COUNT, "id").alias(COUNT))
     return (
         df.groupBy(*keys)
         .agg(F.min_by(F.struct(*payload), F.col("id")).alias("row"))

@@ -21,6 +21,7 @@ from dockcast.operators.joins import keep_known
 from dockcast.operators.slots import COUNT, dedup_slots, slot_axis, slot_histories, with_slot
 
 GROUP = ["as_of", "horizon_min"]
+AXIS_SCHEMA = "as_of timestamp_ntz, horizon_min int, slot timestamp_ntz, pos int"
 
 
 @dataclass
@@ -72,11 +73,17 @@ def horizon_inputs(
     a model needs at least one lag and one label.
     """
     selected = with_slot(tag_selections(snapshots, as_ofs, horizons))
-    axis = slot_axis(selected, GROUP)
-    lengths = {
-        (r["as_of"], r["horizon_min"]): r["n"]
-        for r in axis.groupBy(*GROUP).agg(F.max("pos").alias("n")).collect()
-    }
+    # The axes hold at most one row per minute of each lookback window (a few
+    # hundred per selection in practice), so they are computed once, brought to
+    # the driver, and broadcast from there instead of re-deriving them from the
+    # scan for every use.
+    spark = snapshots.sparkSession
+    axis_rows = slot_axis(selected, GROUP).collect()
+    axis = spark.createDataFrame(axis_rows, AXIS_SCHEMA)
+    lengths: dict[tuple[datetime, int], int] = {}
+    for r in axis_rows:
+        key = (r["as_of"], r["horizon_min"])
+        lengths[key] = max(lengths.get(key, 0), r["pos"])
     for as_of in as_ofs:
         for h in horizons:
             n = lengths.get((as_of, h.step_min), 0)
@@ -84,6 +91,6 @@ def horizon_inputs(
                 raise ValueError(
                     f"{h.step_min}-minute input at {as_of} has {n} slot(s); at least {min_slots} are needed"
                 )
-    deduped = dedup_slots(keep_known(selected, accepted), GROUP)
+    deduped = dedup_slots(keep_known(selected, accepted).select(*GROUP, "station_id", "slot", "id", COUNT), GROUP)
     histories = slot_histories(deduped, axis, GROUP)
     return HorizonInputs(histories, axis, lengths)
