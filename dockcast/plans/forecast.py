@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import metrics
 from dockcast.functions.codes import round_forecast
 from dockcast.functions.time import ts_literal
-from dockcast.horizons import BY_MINUTES, H120, HORIZONS, Horizon, cut_to_minute
+from dockcast.horizons import H120, HORIZONS, Horizon, cut_to_minute
 from dockcast.model.boosting import BoostedModel, TreeParams, as_vectors, fit_with_early_stopping
 from dockcast.model.scaling import MinMaxStats, fit_minmax, scale
 from dockcast.model.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT, with_split

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.codes import encode_condition, parse_int_text, round_forecast
 from dockcast.functions.time import cut_to_minute, run_stamp, slot_label, time_only, to_local
-from dockcast.horizons import H30, H60, H120, round_half_up_ten
+from dockcast.horizons import H30, H60, round_half_up_ten
 from dockcast.model.boosting import best_round
 from dockcast.operators import filters
 from dockcast.operators.joins import flag_known, keep_known

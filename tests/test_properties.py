@@ -1,6 +1,5 @@
 """Laws of the reshaping and scaling steps, checked on the stored tables."""
 
-from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
