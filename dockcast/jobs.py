@@ -324,17 +324,17 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasts
 
-# Fitted runs of this process, by session, table folder and run time.  A fit
-# is the expensive part of every forecast report, so the forecasts, scores and
-# model reports of one run time share one fit per session.
-_FITTED: dict[tuple[str, str, ForecastParams], dict[tuple[datetime, int], RunSummary]] = {}
+# Fitted runs of this process, by session, table folder, output folder and run
+# time.  A fit is the expensive part of every forecast report, so the
+# forecasts, scores and model reports of one run time share one fit per session.
+_FITTED: dict[tuple[str, str, str, ForecastParams], dict[tuple[datetime, int], RunSummary]] = {}
 
 
 def _fitted_runs(
     spark: SparkSession, data_dir: str, as_ofs: list[datetime], steps: tuple[int, ...] = (30, 60, 120)
 ) -> dict[tuple[datetime, int], RunSummary]:
     """Fit (once per session) and publish every requested (run time, horizon)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), FORECAST_PARAMS)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), dataset_dir(spark, data_dir), FORECAST_PARAMS)
     known = _FITTED.setdefault(key, {})
     missing = sorted({a for a in as_ofs for step in steps if (a, step) not in known})
     if missing:
@@ -456,10 +456,17 @@ def _backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def now_all_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _backfill_rows(spark, data_dir)
+    """Write the comparison of every run on the backfill grid to now_all and
+    return it read back, each row with its run time."""
+    grid = compare.RunGrid(BACKFILL_START, 10, BACKFILL_RUNS)
     out = dataset_dir(spark, data_dir)
-    replace_partitions(rows.drop("as_of"), f"{out}/now_all", COMBINED, ["time"])
-    return rows
+    replace_partitions(_backfill_rows(spark, data_dir).drop("as_of"), f"{out}/now_all", COMBINED, ["time"])
+    # Runs are at least a minute apart, so each comparison stamp names one run.
+    runs = spark.createDataFrame(
+        [(cut_minute_py(a + timedelta(minutes=1)), a) for a in grid.times()], "time timestamp_ntz, as_of timestamp_ntz"
+    )
+    published = read_back(spark, f"{out}/now_all", COMBINED)
+    return published.join(F.broadcast(runs), "time", "inner").select(*COMBINED.fieldNames(), "as_of")
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

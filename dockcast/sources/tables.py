@@ -28,7 +28,10 @@ def append_table(df: DataFrame, path: str, schema: StructType, partition_by: lis
     Each task writes its own files and the job commits them at once, so a lost
     executor only repeats its tasks and never leaves half a batch behind.
     """
-    writer = conform(df, schema).write.mode("append")
+    rows = conform(df, schema)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -43,6 +46,9 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
     """
     (
         conform(df, schema)
+        # Output partitions sized by AQE around the partition values: few
+        # files per run, and a large run still spread over several tasks.
+        .hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
