@@ -3,11 +3,17 @@
 MLlib's own validation stop has no patience: it ends at the first round that
 does not improve.  Here the held-out loss curve of a fitted model
 (``evaluateEachIteration``) is scanned with the patience rule, and the model is
-refitted at the best round.  With the default full-data, all-features trees a
-refit reproduces the prefix of a longer fit exactly, so fitting in growing
-stages (10, 200, 600 rounds) gives the same result as one 600-round fit while
-usually training far fewer trees: a fit whose training loss reaches zero is
-settled after a short first stage, since later rounds cannot change it.
+refitted at the best round.  With all rows and all features per tree a refit
+reproduces the prefix of a longer fit exactly, so the round budget can grow in
+stages without changing the result:
+
+* a short first stage (10 rounds);
+* if the curve has already turned (its best round is not the last), exactly
+  best + patience rounds, the fewest that can confirm the stop;
+* if it is still improving at the end of a stage, the full budget.
+
+A fit whose training loss reaches zero is settled at once, since every later
+tree fits zero residuals and changes nothing.
 """
 
 from __future__ import annotations
@@ -26,9 +32,8 @@ class TreeParams:
     max_rounds: int = 600
     step_size: float = 0.1
     patience: int = 100
-    # Round budgets tried in turn.  A short first stage settles fits whose
-    # training loss reaches zero early; later stages grow towards the cap.
-    stages: tuple[int, ...] = (10, 200, 600)
+    # Rounds of the first stage; later stages follow from its loss curve.
+    first_stage: int = 10
     seed: int = 42
     max_bins: int = 32
 
@@ -96,13 +101,15 @@ def fit_with_early_stopping(train: DataFrame, held_out: DataFrame, params: TreeP
     if not has_held_out:
         model = _regressor(params, params.max_rounds).fit(train)
         return BoostedModel(model, params.max_rounds, params.max_rounds)
-    budgets = sorted({min(s, params.max_rounds) for s in params.stages} | {params.max_rounds})
-    for rounds in budgets:
+    rounds = min(params.first_stage, params.max_rounds)
+    while True:
         model = _regressor(params, rounds).fit(train)
         losses = list(model.evaluateEachIteration(held_out, "squared"))
         best, stopped = best_round(losses, params.patience)
-        if stopped or _converged(model, train):
+        if stopped or rounds >= params.max_rounds or _converged(model, train):
             break
+        turned = best < rounds
+        rounds = min(params.max_rounds, best + params.patience if turned else params.max_rounds)
     fitted = rounds
     if best < rounds:
         model = _regressor(params, best).fit(train)

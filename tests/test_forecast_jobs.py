@@ -65,7 +65,7 @@ def test_later_readings_never_change_forecasts(spark, sf0001):
     altered = snapshots.where(~later).unionByName(
         snapshots.where(later).withColumn("parking_bike_tot_cnt", F.col("parking_bike_tot_cnt") * 3 + 1)
     )
-    params = ForecastParams(trees=TreeParams(max_rounds=20, patience=5, stages=(20,)))
+    params = ForecastParams(trees=TreeParams(max_rounds=20, patience=5, first_stage=20))
     results = []
     for table in (snapshots, altered):
         batch = fit_forecasts(table, stations, [as_of], params=params)

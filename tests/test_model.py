@@ -55,7 +55,7 @@ def learnable(spark):
 
 def test_forecast_beats_the_mean_on_a_learnable_series(spark, learnable):
     stations, snapshots = learnable
-    params = ForecastParams(trees=TreeParams(max_rounds=60, patience=20, stages=(60,)))
+    params = ForecastParams(trees=TreeParams(max_rounds=60, patience=20, first_stage=60))
     batch = fit_forecasts(snapshots, stations, [AS_OF], (H60,), params)
     try:
         run = batch.runs[(AS_OF, 60)]
@@ -68,3 +68,36 @@ def test_forecast_beats_the_mean_on_a_learnable_series(spark, learnable):
         assert abs(sum(v for _, v in run.importances()) - 1.0) < 1e-9
     finally:
         batch.release()
+
+
+def test_staged_fitting_equals_one_full_fit(spark):
+    """Growing the round budget in stages picks the same round, and the same
+    model, as scanning one full-length fit with the patience rule."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+
+    from dockcast.model.boosting import best_round, fit_with_early_stopping
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(80):
+        x = [rnd.random() for _ in range(5)]
+        rows.append((i, x, 3 * x[0] + math.sin(6 * x[1]) + rnd.gauss(0, 0.3), i % 3 == 0))
+    df = spark.createDataFrame(rows, "k int, f array<double>, label double, is_test boolean").withColumn(
+        "fv", array_to_vector("f")
+    )
+    train, held_out = df.where(~F.col("is_test")), df.where("is_test")
+    params = TreeParams(max_depth=3, max_rounds=80, step_size=0.3, patience=8, first_stage=4)
+    staged = fit_with_early_stopping(train, held_out, params)
+
+    def regressor(rounds):
+        return GBTRegressor(featuresCol="fv", labelCol="label", maxDepth=3, maxIter=rounds, stepSize=0.3,
+                            lossType="squared", subsamplingRate=1.0, featureSubsetStrategy="all", seed=params.seed)
+
+    full = regressor(80).fit(train)
+    expected, _ = best_round(list(full.evaluateEachIteration(held_out, "squared")), 8)
+    assert staged.best_round == expected
+    reference = regressor(expected).fit(train)
+    got = [r.prediction for r in staged.model.transform(df).orderBy("k").collect()]
+    want = [r.prediction for r in reference.transform(df).orderBy("k").collect()]
+    assert got == want
