@@ -52,6 +52,7 @@ def stream_forecasts(
     trigger: dict | None = None,
     file_glob: str | None = None,
     params: ForecastParams = ForecastParams(),
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Start the forecasting stream.
 
@@ -62,6 +63,8 @@ def stream_forecasts(
     reader = spark.readStream.schema(SNAPSHOTS)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
     return (
         reader.parquet(snapshot_dir)
         .writeStream.queryName("forecasts")

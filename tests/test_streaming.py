@@ -65,3 +65,42 @@ def test_weather_stream_equals_batch(spark, sf001, tmp_path):
     assert _without_ids(streamed) == _without_ids(ingest_weather(responses, start).rows)
     ids = [r.id for r in streamed.select("id").collect()]
     assert len(ids) == len(set(ids)) and min(ids) > start
+
+
+def test_forecast_stream_runs_once_per_batch_at_its_newest_reading(spark, sf0001, tmp_path):
+    from datetime import datetime
+
+    from dockcast.model.boosting import TreeParams
+    from dockcast.plans.forecast import ForecastParams
+    from dockcast.schemas import COMBINED
+    from dockcast.sources.tables import read_back
+    from dockcast.streaming.forecast import stream_forecasts
+
+    snapshots = read_table(spark, sf0001, "snapshots")
+    split_at = datetime(2026, 3, 21, 12, 0, 0)
+    landing = tmp_path / "snapshots"
+    _land(snapshots.where(F.col("date") <= split_at), landing / "part=1")
+    _land(snapshots.where(F.col("date") > split_at), landing / "part=2")
+    newest = [
+        snapshots.where(F.col("date") <= split_at).agg(F.max("date")).first()[0],
+        snapshots.agg(F.max("date")).first()[0],
+    ]
+
+    def history():
+        stored = spark.read.schema(SNAPSHOTS).parquet(str(landing))
+        stations = accepted_stations(read_table(spark, sf0001, "stations"))
+        return stored, stations, read_table(spark, sf0001, "forecast_log")
+
+    out = str(tmp_path / "out")
+    params = ForecastParams(trees=TreeParams(max_rounds=20, patience=5))
+    query = stream_forecasts(
+        spark, str(landing), history, out, trigger={"availableNow": True}, params=params, max_files=1
+    )
+    query.awaitTermination()
+    published = read_back(spark, f"{out}/predict_all", COMBINED)
+    stamps = sorted(r.time for r in published.select("time").distinct().collect())
+    assert stamps == [t.replace(second=0) for t in newest]
+    from datetime import timedelta
+
+    compared = {r.time for r in read_back(spark, f"{out}/now_all", COMBINED).select("time").distinct().collect()}
+    assert compared <= {(t + timedelta(minutes=1)).replace(second=0) for t in newest}
