@@ -1,4 +1,4 @@
-"""Reference SQL: for each report with an exact answer, a DuckDB statement
+"""Expected-result SQL: for each report with an exact answer, a DuckDB statement
 over the stored tables (as views under their names) stating that answer.
 
 Tests run both and compare the results as multisets.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Report name -> SQL, one ``<name>.sql`` file each in this package."""
     folder = resources.files(__name__)
     return {

@@ -1,14 +1,14 @@
-"""Every report with an exact answer equals its reference SQL (DuckDB)."""
+"""Every report with an exact answer equals its expected-result SQL (DuckDB)."""
 
 import os
 
 import pytest
 
 from dockcast import jobs
-from dockcast.sql import reference_sql
+from dockcast.sql import expected_sql
 from dockcast.testing import compare
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def _folders():
@@ -19,6 +19,6 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     ok, message = compare(getattr(jobs, name)(spark, folder), folder, SQL[name])
     assert ok, message

@@ -97,7 +97,7 @@ def test_staged_fitting_equals_one_full_fit(spark):
     full = regressor(80).fit(train)
     expected, _ = best_round(list(full.evaluateEachIteration(held_out, "squared")), 8)
     assert staged.best_round == expected
-    reference = regressor(expected).fit(train)
+    single = regressor(expected).fit(train)
     got = [r.prediction for r in staged.model.transform(df).orderBy("k").collect()]
-    want = [r.prediction for r in reference.transform(df).orderBy("k").collect()]
+    want = [r.prediction for r in single.transform(df).orderBy("k").collect()]
     assert got == want
