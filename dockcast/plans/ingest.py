@@ -36,10 +36,11 @@ def load_stations(sheet: DataFrame, snapshots: DataFrame | None = None) -> Stati
 
 
 def write_station_load(load: StationLoad, out_dir: str) -> None:
-    """Write the station dimension, its quarantine and the key report."""
-    load.accepted.write.mode("overwrite").parquet(f"{out_dir}/stations")
-    load.quarantine.write.mode("overwrite").parquet(f"{out_dir}/stations_quarantine")
-    load.violations.write.mode("overwrite").parquet(f"{out_dir}/station_key_violations")
+    """Write the station dimension, its quarantine and the key report into a
+    new folder (an existing one is an error, never overwritten)."""
+    load.accepted.write.mode("errorifexists").parquet(f"{out_dir}/stations")
+    load.quarantine.write.mode("errorifexists").parquet(f"{out_dir}/stations_quarantine")
+    load.violations.write.mode("errorifexists").parquet(f"{out_dir}/station_key_violations")
 
 
 @dataclass
