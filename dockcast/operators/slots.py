@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dockcast.functions.time import cut_to_minute
 
 COUNT = "parking_bike_tot_cnt"
+FIXED_WIDTH = {"tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp", "timestamp_ntz"}
 
 
 def with_slot(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -25,6 +26,8 @@ def with_slot(df: DataFrame, date_col: str = "date") -> DataFrame:
 def dedup_slots(snapshots: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Keep the reading with the lowest id per station and minute slot.
 
+    Ids are the table's unique insert-order ids.
+
     Re-polls within a minute, pages stored twice and late inserts are resolved
     by insert order (id), not by date.  ``min_by`` aggregates partially before
     the shuffle, and the key includes the slot, so a station that reports
@@ -33,9 +36,13 @@ def dedup_slots(snapshots: DataFrame, group_cols: list[str] | None = None) -> Da
     keys = [*(group_cols or []), "station_id", "slot"]
     df = snapshots if "slot" in snapshots.columns else with_slot(snapshots)
     payload = [c for c in df.columns if c not in keys]
-    if payload == ["id", COUNT] or payload == [COUNT, "id"]:
-        # A fixed-width buffer: planned as a hash aggregate, no sort.
-        return df.groupBy(*keys).agg(F.min("id").alias("id"), F.min_by(COUNT, "id").alias(COUNT))
+    types = dict(df.dtypes)
+    if all(types[c] in FIXED_WIDTH for c in payload):
+        # One min_by per column: fixed-width buffers, so the aggregate is
+        # planned as a hash aggregate with no sort.  Ids are unique, so every
+        # column comes from the same (lowest-id) reading.
+        aggs = [F.min("id").alias("id") if c == "id" else F.min_by(c, "id").alias(c) for c in payload]
+        return df.groupBy(*keys).agg(*aggs).select(*keys, *payload)
     return (
         df.groupBy(*keys)
         .agg(F.min_by(F.struct(*payload), F.col("id")).alias("row"))
