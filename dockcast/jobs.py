@@ -58,7 +58,7 @@ from dockcast.plans.inputs import horizon_inputs as build_inputs
 from dockcast.schemas import COMBINED, FORECASTS, SCORES, SNAPSHOTS, WEATHER_OBS
 from dockcast.session import fresh_dir, warehouse_dir
 from dockcast.sources import feed
-from dockcast.sources.tables import append_table, read_back, read_table, replace_partitions
+from dockcast.sources.tables import DAY, append_table, read_back, read_table, replace_partitions, with_day
 
 FORECAST_PARAMS = ForecastParams(trees=TreeParams())
 # Comparison backfill: every ten minutes over the two days of logged forecasts.
@@ -308,7 +308,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     start = largest_id(_t(spark, data_dir, "snapshots"))
     ingested = ingest_pages(_t(spark, data_dir, "feed_pages"), _accepted(spark, data_dir), start)
     out = fresh_dir(spark, "ingest_snapshots")
-    append_table(ingested.rows, f"{out}/snapshots", SNAPSHOTS)
+    append_table(with_day(ingested.rows), f"{out}/snapshots", SNAPSHOTS, partition_by=[DAY])
     ingested.rejected.write.mode("append").parquet(f"{out}/rejected_pages")
     return read_back(spark, f"{out}/snapshots", SNAPSHOTS)
 

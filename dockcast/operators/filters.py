@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.time import hour_parity, ts_literal
 from dockcast.horizons import BY_MINUTES, Horizon
+from dockcast.sources.tables import DAY
 
 
 def between(df: DataFrame, column: str, lo: datetime, hi: datetime) -> DataFrame:
-    """Rows with ``lo <= column <= hi``."""
-    return df.where(F.col(column).between(ts_literal(lo), ts_literal(hi)))
+    """Rows with ``lo <= column <= hi``.
+
+    On a table partitioned by ``day`` (the day of ``date``), the same window
+    is also stated on the partition column, so whole days are pruned.
+    """
+    window = df.where(F.col(column).between(ts_literal(lo), ts_literal(hi)))
+    if column == "date" and DAY in df.columns:
+        window = window.where(F.col(DAY).between(F.lit(lo.date()), F.lit(hi.date())))
+    return window
 
 
 def lookback(snapshots: DataFrame, as_of: datetime, days: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.schemas import TABLES
@@ -22,13 +23,28 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+DAY = "day"
+
+
+def with_day(df: DataFrame, column: str = "date") -> DataFrame:
+    """Add the ``day`` partition column: the calendar day of ``column``.
+
+    Append-only snapshot tables are partitioned by it, so that a time window
+    on ``column`` also prunes whole days before any file is opened.
+    """
+    return df.withColumn(DAY, F.col(column).cast("date"))
+
+
 def append_table(df: DataFrame, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
     """Append rows under a declared schema; the table is created if absent.
 
-    Each task writes its own files and the job commits them at once, so a lost
-    executor only repeats its tasks and never leaves half a batch behind.
+    ``partition_by`` columns are taken from ``df`` besides the schema's (for
+    example ``day`` from ``with_day``).  Each task writes its own files and
+    the job commits them at once, so a lost executor only repeats its tasks
+    and never leaves half a batch behind.
     """
-    rows = conform(df, schema)
+    extra = [c for c in (partition_by or []) if c not in schema.fieldNames()]
+    rows = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("append")

@@ -21,3 +21,19 @@ def test_no_python_udfs(spark, sf001):
     for name in ("slot_history", "training_frame", "now_all_backfill", "bike_json_scan", "snapshot_quality"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_day_partitioned_snapshots_prune_whole_days(spark, sf001, tmp_path):
+    from dockcast.operators import filters
+    from dockcast.schemas import SNAPSHOTS
+    from dockcast.horizons import DEFAULT_AS_OF
+    from dockcast.sources.tables import DAY, append_table, read_table, with_day
+
+    stored = read_table(spark, sf001, "snapshots")
+    append_table(with_day(stored), str(tmp_path / "snapshots.parquet"), SNAPSHOTS, partition_by=[DAY])
+    partitioned = read_table(spark, str(tmp_path), "snapshots")
+    assert DAY in partitioned.columns
+    window = filters.phase_filter(partitioned, DEFAULT_AS_OF, 60)
+    assert "PartitionFilters: [isnotnull(day" in _plan(window)
+    plain = filters.phase_filter(stored, DEFAULT_AS_OF, 60)
+    assert window.drop(DAY).exceptAll(plain).count() == 0 and plain.exceptAll(window.drop(DAY)).count() == 0
