@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.functions.time import ts_literal
 from dockcast.plans.ingest import ingest_snapshots, ingest_weather
 from dockcast.schemas import FEED_PAGES, SNAPSHOTS, WEATHER_OBS, WEATHER_PAGES
 from dockcast.sources.feed import distinct_pages, distinct_responses
@@ -61,6 +62,12 @@ def _handler(
         spark = batch.sparkSession
         landed = dedup(batch)
         seen = _earlier(spark, f"{out_dir}/ledger", batch_id)
+        if seen is not None:
+            # A page that lands again carries the same fetch time, so only
+            # ledger rows inside this batch's fetch-time range can match.
+            lo, hi = landed.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+            if lo is not None:
+                seen = seen.where(F.col("fetched_at").between(ts_literal(lo), ts_literal(hi)))
         fresh = landed if seen is None else landed.join(seen.select(*keys), keys, "left_anti")
         fresh = fresh.persist()
         marks = _earlier(spark, f"{out_dir}/batches", batch_id)

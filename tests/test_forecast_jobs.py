@@ -4,6 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
+from dockcast.functions.time import ts_literal
+
 from dockcast import jobs
 from dockcast.horizons import DEFAULT_AS_OF
 from dockcast.model.boosting import TreeParams, best_round
@@ -61,7 +63,7 @@ def test_later_readings_never_change_forecasts(spark, sf0001):
     snapshots = read_table(spark, sf0001, "snapshots")
     stations = accepted_stations(read_table(spark, sf0001, "stations"))
     as_of = DEFAULT_AS_OF - timedelta(hours=3)
-    later = F.col("date") > F.lit(as_of)
+    later = F.col("date") > ts_literal(as_of)
     altered = snapshots.where(~later).unionByName(
         snapshots.where(later).withColumn("parking_bike_tot_cnt", F.col("parking_bike_tot_cnt") * 3 + 1)
     )

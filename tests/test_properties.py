@@ -3,6 +3,8 @@
 
 from pyspark.sql import functions as F
 
+from dockcast.functions.time import ts_literal
+
 from dockcast import jobs
 from dockcast.horizons import DEFAULT_AS_OF
 from dockcast.operators.slots import dedup_slots, unpivot_history, with_slot
@@ -50,10 +52,10 @@ def test_scaled_training_values_lie_in_unit_interval(spark, sf001):
 
 def test_later_readings_do_not_change_inputs(spark, sf001, tmp_path):
     snapshots = read_table(spark, sf001, "snapshots")
-    later = snapshots.where(F.col("date") > F.lit(DEFAULT_AS_OF))
+    later = snapshots.where(F.col("date") > ts_literal(DEFAULT_AS_OF))
     assert later.count() > 0
     shifted = later.withColumn("parking_bike_tot_cnt", F.col("parking_bike_tot_cnt") + 100)
-    altered = snapshots.where(F.col("date") <= F.lit(DEFAULT_AS_OF)).unionByName(shifted)
+    altered = snapshots.where(F.col("date") <= ts_literal(DEFAULT_AS_OF)).unionByName(shifted)
     from dockcast.operators.quality import accepted_stations
     from dockcast.plans.inputs import horizon_inputs
 
