@@ -22,3 +22,18 @@ def _folders():
 def test_matches_expected_sql(spark, folder, name):
     ok, message = compare(getattr(jobs, name)(spark, folder), folder, SQL[name])
     assert ok, message
+
+
+ZONE_SENSITIVE = ["now_all_backfill", "slot_label", "date_time_split", "run_stamp", "local_timestamp",
+                  "snapshot_quality", "horizon_inputs", "phase_filter_2h", "ingest_snapshots"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ok, message = compare(getattr(jobs, name)(spark, folder), folder, SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ok, message
