@@ -101,38 +101,29 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def snapshot_quality(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily report: volume, stations, rows with a null measure, re-polls
     (rows beyond one per station and minute), readings of stations not on the
-    sheet, and readings off the ten-minute grid."""
-    known = station_ids(stations).withColumn("__known", F.lit(True))
-    df = snapshots.join(known, "station_id", "left").select(
-        F.col("date").cast("date").alias("local_day"),
-        "station_id",
-        "date",
-        "rack_tot_cnt",
-        "parking_bike_tot_cnt",
-        "shared",
-        F.coalesce(F.col("__known"), F.lit(False)).alias("known"),
-    )
-    slots_per_day = (
-        df.select("local_day", "station_id", cut_to_minute("date").alias("slot"))
-        .distinct()
-        .groupBy("local_day")
-        .agg(F.count(F.lit(1)).alias("distinct_slots"))
+    sheet, and readings off the ten-minute grid.
+
+    One shuffle of the readings: they are first aggregated per (day, station,
+    minute), partially on the map side, and only that much smaller result is
+    matched against the sheet and rolled up per day.
+    """
+    null_measure = (
+        F.col("rack_tot_cnt").isNull() | F.col("parking_bike_tot_cnt").isNull() | F.col("shared").isNull()
     )
-    daily = df.groupBy("local_day").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("station_id").alias("stations"),
-        F.count_if(
-            F.col("rack_tot_cnt").isNull() | F.col("parking_bike_tot_cnt").isNull() | F.col("shared").isNull()
-        ).alias("null_rows"),
-        F.count_if(~F.col("known")).alias("orphan_rows"),
-        F.count_if(F.minute("date") % 10 != 0).alias("offgrid_rows"),
+    per_slot = snapshots.groupBy(
+        F.col("date").cast("date").alias("local_day"), "station_id", cut_to_minute("date").alias("slot")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(null_measure).alias("null_n"),
+        F.count_if(F.minute("date") % 10 != 0).alias("offgrid_n"),
     )
-    return daily.join(slots_per_day, "local_day", "inner").select(
-        "local_day",
-        F.col("row_count").cast("bigint"),
-        F.col("stations").cast("bigint"),
-        F.col("null_rows").cast("bigint"),
-        (F.col("row_count") - F.col("distinct_slots")).cast("bigint").alias("repoll_rows"),
-        F.col("orphan_rows").cast("bigint"),
-        F.col("offgrid_rows").cast("bigint"),
+    known = station_ids(stations).withColumn("__known", F.lit(True))
+    flagged = per_slot.join(known, "station_id", "left")
+    return flagged.groupBy("local_day").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.count_distinct("station_id").cast("bigint").alias("stations"),
+        F.sum("null_n").cast("bigint").alias("null_rows"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repoll_rows"),
+        F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.sum("offgrid_n").cast("bigint").alias("offgrid_rows"),
     )
