@@ -41,8 +41,9 @@ class ForecastParams:
     test_percent: int = DEFAULT_TEST_PERCENT
     # Fits submitted side by side.  Each fit is a chain of small jobs whose
     # cost is mostly scheduling latency, so several chains at once multiply
-    # throughput (measured: 18 jobs/s with one, 110 with eight, on 8 cores).
-    parallel_fits: int = 8
+    # throughput (measured on 8 cores: 18 jobs/s with one chain, about 70-110
+    # with eight, 108 with sixteen, 146 with twenty-four).
+    parallel_fits: int = 16
     # Training rows per partition handed to the tree learner.
     rows_per_partition: int = 20000
 
