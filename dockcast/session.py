@@ -29,18 +29,23 @@ def build_session(app_name: str = "dockcast", master: str | None = None) -> Spar
     return builder.getOrCreate()
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/") if path else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so that any
     executor, and a restarted driver, can reach them.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = _checkpoint_dir(spark)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return path.rstrip("/")
+    return path
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -53,9 +58,9 @@ def warehouse_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = _checkpoint_dir(spark)
     if shared:
-        return f"{shared.rstrip('/')}/dockcast-warehouse"
+        return f"{shared}/dockcast-warehouse"
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/dockcast"
 
 
