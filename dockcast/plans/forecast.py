@@ -133,6 +133,9 @@ def fit_forecasts(
     inputs = horizon_inputs(snapshots, accepted, as_ofs, horizons)
     attached = attach_features(inputs.histories, accepted, GROUP)
     rows = model_rows(attached, params.seed, params.test_percent).persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialize once here: fits started side by side would otherwise each
+    # compute the uncached input pipeline on their first action.
+    rows.count()
     keys = [(a, h) for a in as_ofs for h in horizons]
     with ThreadPoolExecutor(max_workers=max(1, min(params.parallel_fits, len(keys)))) as pool:
         futures = {
