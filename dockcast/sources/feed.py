@@ -82,23 +82,24 @@ def unparsed_pages(pages: DataFrame) -> DataFrame:
 
 def poll_sizes(pages: DataFrame) -> DataFrame:
     """Per poll: pages landed, pages that parse, their elements in total, and
-    distinct non-null station ids among them (exact text)."""
+    distinct non-null station ids among them (exact text).
+
+    Each body is parsed once: pages are exploded with ``posexplode_outer`` (an
+    unparsed or empty page keeps one row with no position) and a single
+    aggregation per poll counts pages, elements and stations.
+    """
     per_page = with_page_rows(distinct_pages(pages))
-    page_counts = per_page.groupBy("fetched_at").agg(
-        F.count(F.lit(1)).cast("int").alias("pages"),
-        F.count_if(F.col("rows").isNotNull()).cast("int").alias("parsed_pages"),
-        F.coalesce(F.sum(F.when(F.col("rows").isNotNull(), F.size("rows"))), F.lit(0))
-        .cast("bigint")
-        .alias("elements"),
-    )
-    ids = (
-        per_page.select("fetched_at", F.explode("rows").alias("elem"))
-        .select("fetched_at", _text(F.col("elem"), "stationId").alias("station_id"))
-        .groupBy("fetched_at")
-        .agg(F.count_distinct("station_id").alias("stations"))
-    )
-    return page_counts.join(ids, "fetched_at", "left").select(
-        "fetched_at", "pages", "parsed_pages", "elements", F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations")
+    elems = per_page.select(
+        "fetched_at",
+        "first_row",
+        F.col("rows").isNotNull().alias("parsed"),
+        F.posexplode_outer("rows").alias("p", "elem"),
+    ).select("fetched_at", "first_row", "parsed", "p", _text(F.col("elem"), "stationId").alias("station_id"))
+    return elems.groupBy("fetched_at").agg(
+        F.count_distinct("first_row").cast("int").alias("pages"),
+        F.count_distinct(F.when(F.col("parsed"), F.col("first_row"))).cast("int").alias("parsed_pages"),
+        F.count("p").cast("bigint").alias("elements"),
+        F.count_distinct("station_id").cast("bigint").alias("stations"),
     )
 
 
