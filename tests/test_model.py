@@ -101,3 +101,23 @@ def test_staged_fitting_equals_one_full_fit(spark):
     got = [r.prediction for r in staged.model.transform(df).orderBy("k").collect()]
     want = [r.prediction for r in single.transform(df).orderBy("k").collect()]
     assert got == want
+
+
+def test_without_held_out_rows_the_full_budget_is_kept(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from dockcast.model.boosting import fit_with_early_stopping
+
+    df = spark.createDataFrame([([float(i), 1.0], float(i % 3)) for i in range(12)], "f array<double>, label double")
+    df = df.withColumn("fv", array_to_vector("f"))
+    fitted = fit_with_early_stopping(df, df.limit(0), TreeParams(max_rounds=5, patience=2, first_stage=2))
+    assert fitted.best_round == fitted.rounds_fitted == 5 and fitted.model.getNumTrees == 5
+
+
+def test_a_selection_needs_two_slots(spark):
+    from dockcast.plans.inputs import horizon_inputs
+
+    stations = spark.createDataFrame([("A", 37.5, 127.0, "a", 1, 2, 3, 4, 5, 6)], STATIONS)
+    one_slot = spark.createDataFrame([(1, 10, 3, 30, "A", AS_OF.replace(minute=0, second=5))], SNAPSHOTS)
+    with pytest.raises(ValueError, match="at least 2"):
+        horizon_inputs(one_slot, stations, [AS_OF], (H60,))
