@@ -60,6 +60,8 @@ class HorizonRun:
     forecasts: DataFrame  # station_id, result, time
     scores: DataFrame  # horizon, time, train_score, test_score, rmse, mae
     predictions: DataFrame  # station_id, is_test, label, prediction
+    train_rows: int
+    held_out_rows: int
 
     def importances(self) -> list[tuple[str, float]]:
         names = feature_names(self.n_slots)
@@ -90,19 +92,30 @@ def _fit_one(rows: DataFrame, horizon: Horizon, as_of: datetime, n_slots: int, p
     )
     label, pred = F.col("label"), F.col("prediction")
     held_out = F.col("is_test")
-    scores = predictions.agg(
+    # One pass over the predictions gives the score row and the set sizes.
+    summary = predictions.agg(
         metrics.r2(F.when(~held_out, label), F.when(~held_out, pred)).alias("train_score"),
         metrics.r2(F.when(held_out, label), F.when(held_out, pred)).alias("test_score"),
         metrics.rmse(F.when(held_out, label), F.when(held_out, pred)).alias("rmse"),
         metrics.mae(F.when(held_out, label), F.when(held_out, pred)).alias("mae"),
-    ).select(F.lit(horizon.name).alias("horizon"), stamp.alias("time"), "*")
+        F.count_if(~held_out).alias("train_rows"),
+        F.count_if(held_out).alias("held_out_rows"),
+    ).first()
+    scores = rows.sparkSession.createDataFrame(
+        [(horizon.name, cut_to_minute(as_of), summary["train_score"], summary["test_score"],
+          summary["rmse"], summary["mae"])],
+        SCORES,
+    )
     scoring = as_vectors(
         mine.select("station_id", scale(F.col("score_features"), stats).alias("scaled")), "scaled"
     )
     forecasts = boosted.model.transform(scoring).select(
         "station_id", round_forecast(F.col("prediction")).alias("result"), stamp.alias("time")
     )
-    return HorizonRun(horizon, as_of, n_slots, stats, boosted, forecasts, scores, predictions)
+    return HorizonRun(
+        horizon, as_of, n_slots, stats, boosted, forecasts, scores, predictions,
+        int(summary["train_rows"]), int(summary["held_out_rows"]),
+    )
 
 
 @dataclass
@@ -167,10 +180,6 @@ class RunSummary:
 def summarize(batch: ForecastBatch) -> dict[tuple[datetime, int], RunSummary]:
     summaries = {}
     for key, run in batch.runs.items():
-        counts = {
-            r["is_test"]: int(r["n"])
-            for r in run.predictions.groupBy("is_test").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
         model = run.boosted.model
         summaries[key] = RunSummary(
             horizon=run.horizon.name,
@@ -180,8 +189,8 @@ def summarize(batch: ForecastBatch) -> dict[tuple[datetime, int], RunSummary]:
             best_round=int(run.boosted.best_round),
             rounds_fitted=int(run.boosted.rounds_fitted),
             held_out_losses=tuple(float(x) for x in run.boosted.held_out_losses),
-            train_stations=counts.get(False, 0),
-            held_out_stations=counts.get(True, 0),
+            train_stations=run.train_rows,
+            held_out_stations=run.held_out_rows,
             features=int(model.numFeatures),
             total_nodes=int(model.totalNumNodes),
             importances=tuple(run.importances()),
