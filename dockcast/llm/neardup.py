@@ -5,8 +5,8 @@ Two texts link when the Jaccard similarity of their 5-word shingle sets is at le
 
 1. Texts with equal sets share a node, the hash of the set; only nodes are joined.
 2. Of sets that similar, the first quarter of each (under any common order) has an
-   element in common. Elements that many texts hold come last in that order, so that a
-   passage shared by a third of all documents brings no groups of that size.
+   element in common. The order goes by how many texts hold an element, rarest first, so
+   that a passage shared by a third of all documents brings no groups of that size.
 3. Nodes that share such an element form a tile, cut into bands of similar set size. A
    first round checks each node only against the smallest node it met in any tile;
    groups of copies mostly connect there. A second round compares the nodes of a tile
@@ -29,8 +29,8 @@ from dockcast.llm.scratch import materialize
 from dockcast.llm.shingles import mix, shingle_sets
 
 SLOTS = 1024  # groups of counters; each holds 2**16 of them
-COMMON = 64  # texts from which on an element counts as common
 BLOCK = 1024
+SMALL = 32  # nodes up to which a tile is compared together with others
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -73,40 +73,42 @@ def _counter_blocks(batches: Batches) -> Batches:
             )
 
 
-def _common_bits(batches: Batches) -> Batches:
-    """Per slot, a bit for each counter that reaches ``COMMON`` and stands out from its slot's mean."""
+def _levels(batches: Batches) -> Batches:
+    """Per slot, each counter's level from 0 (rare) to 15 (common, against the mean), 4 bits each."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot, block in zip(batch.column("slot").to_pylist(), batch.column("block"), strict=True):
             values = np.frombuffer(block.as_buffer(), np.uint16)
             counts[slot] = counts.get(slot, 0) + np.bincount(values, minlength=1 << 16)
-    bits = [np.packbits(n >= COMMON + 2 * n.mean(), bitorder="little").tobytes() for n in counts.values()]
-    yield pa.record_batch([pa.array(list(counts), pa.int32()), pa.array(bits, pa.binary())], ["slot", "bits"])
+    packed = []
+    for n in counts.values():
+        level = np.minimum(2 * np.log2(1 + n / max(n.mean(), 1)), 15).astype(np.uint8)
+        packed.append((level[::2] | level[1::2] << 4).tobytes())
+    yield pa.record_batch([pa.array(list(counts), pa.int32()), pa.array(packed, pa.binary())], ["slot", "levels"])
 
 
-def _common_elements(docs: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (8 MB) over hashed elements that marks the common ones."""
+def _commonness(docs: DataFrame) -> np.ndarray:
+    """A table of fixed size (32 MB) with the level of every hashed element."""
     blocks = docs.select("text").mapInArrow(_counter_blocks, "slot int, block binary")
-    found = blocks.repartition("slot").mapInArrow(_common_bits, "slot int, bits binary").toArrow()
-    bitmap = np.zeros((SLOTS, 1 << 13), np.uint8)
-    for slot, bits in zip(found["slot"].to_pylist(), found["bits"].to_pylist(), strict=True):
-        bitmap[slot] = np.frombuffer(bits, np.uint8)
-    return bitmap.reshape(-1)
+    found = blocks.repartition("slot").mapInArrow(_levels, "slot int, levels binary").toArrow()
+    table = np.zeros((SLOTS, 1 << 15), np.uint8)
+    for slot, levels in zip(found["slot"].to_pylist(), found["levels"], strict=True):
+        table[slot] = np.frombuffer(levels.as_buffer(), np.uint8)
+    return table.reshape(-1)
 
 
 def _prefixes(common):
     """The elements by which a set can meet those similar to it: the rarest quarter."""
 
     def of(batches: Batches) -> Batches:
-        bitmap = common.value
+        table = common.value
         for found in _new_sets(batches):
             keys, sizes = [], []
             for _, values, _ in found:
                 counter = values >> np.uint64(38)
-                often = (bitmap[counter >> np.uint64(3)] >> (counter & np.uint64(7)).astype(np.uint8)) & 1
+                level = table[counter >> np.uint64(1)] >> (counter & np.uint64(1)).astype(np.uint8) * 4 & 15
                 size = len(values) - -(-3 * len(values) // 4) + 1
-                rare = values[often == 0]
-                keys.append(rare[:size] if len(rare) >= size else np.concatenate([rare, values[often == 1][: size - len(rare)]]))
+                keys.append(values[np.argsort(level, kind="stable")[:size]])
                 sizes.append(size)
             yield pa.record_batch(
                 [
@@ -219,22 +221,40 @@ def _tile_pairs(root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[by
             yield node[mine][i], node[yours][j]
 
 
+def _small_tile_pairs(key: np.ndarray, root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> np.ndarray:
+    """The same for all tiles of at most ``SMALL`` nodes at once; rows are sorted by key and size."""
+    found = []
+    for step in range(1, SMALL):
+        i = np.flatnonzero((key[step:] == key[:-step]) & (root[step:] != root[:-step]) & (3 * n[step:] <= 4 * n[:-step]))
+        found.append(np.stack([i, i + step]))
+    pairs = np.concatenate(found, axis=1)
+    _, first = np.unique(mix(node[pairs[0]].view(np.uint64)) + node[pairs[1]].view(np.uint64), return_index=True)
+    pairs = pairs[:, first]
+    fits = np.zeros(pairs.shape[1], bool)
+    for k, (i, j) in enumerate(pairs.T.tolist()):
+        a, b, width = int.from_bytes(bits[i], "little"), int.from_bytes(bits[j], "little"), 8 * len(bits[i])
+        if len(bits[j]) > len(bits[i]):  # at most twice as long
+            b = b >> width | b & (1 << width) - 1
+        fits[k] = 7 * (n[i] - (a & ~b).bit_count()) >= 3 * (n[i] + n[j])
+    return node[pairs[:, fits]]
+
+
 def _tiles(batches: Batches) -> Batches:
-    """Candidate pairs of each tile; rows come sorted by key."""
-    columns = ("key", "root", "node", "n", "bits")
+    """Candidate pairs of each tile; rows come sorted by key and size."""
+    columns = ("key", "root", "node", "n")
     rest: pa.Table | None = None
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        key, root, node, n = (table[name].to_numpy() for name in columns[:4])
+        key, root, node, n = (table[name].to_numpy() for name in columns)
         bits = table["bits"].to_pylist()
-        bounds = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1)) if len(key) else np.zeros(1, int)
-        found = [
-            pair
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
-            for pair in _tile_pairs(root[a:b], node[a:b], n[a:b], bits[a:b])
-        ]
-        both = np.concatenate([np.stack(pair) for pair in found], axis=1) if found else np.empty((2, 0), np.int64)
-        both = np.unique(np.sort(both, axis=0), axis=1)
+        bounds = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1))
+        sizes = np.diff(bounds)
+        small = np.flatnonzero(np.repeat(sizes <= SMALL, sizes))
+        found = [_small_tile_pairs(key[small], root[small], node[small], n[small], [bits[k] for k in small])]
+        for k in np.flatnonzero(sizes > SMALL):
+            tile = slice(bounds[k], bounds[k + 1])
+            found += [np.stack(pair) for pair in _tile_pairs(root[tile], node[tile], n[tile], bits[tile])]
+        both = np.sort(np.concatenate(found, axis=1), axis=0)
         return pa.record_batch([pa.array(both[0]), pa.array(both[1])], ["b", "a"])
 
     for batch in batches:
@@ -267,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
     profiles = materialize(named.mapInArrow(_profiles, "doc_id long, n_shingles long, node long"), "profiles")
-    common = spark.sparkContext.broadcast(_common_elements(named))
+    common = spark.sparkContext.broadcast(_commonness(named))
     keys = named.select("text").mapInArrow(_prefixes(common), "key long, node long")
     in_order = keys.repartition("key").sortWithinPartitions("key", "node")
     shared = materialize(in_order.mapInArrow(_shared, "key long, node long, hub long"), "shared")
@@ -285,7 +305,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(texts.select("node", "n", "bits"), "node")
     )
     several = apart.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    tiles = apart.join(several, "key").select("key", "root", "node", "n", "bits").repartition("key").sortWithinPartitions("key")
+    tiles = apart.join(several, "key").select("key", "root", "node", "n", "bits").repartition("key").sortWithinPartitions("key", "n")
     pairs = materialize(tiles.mapInArrow(_tiles, "b long, a long").distinct(), "pairs")
     links = links.unionByName(_links(pairs, texts))
 
