@@ -33,7 +33,7 @@ def _byte_letters() -> dict[int, int]:
     return {byte: 256 + place for place, byte in enumerate(hidden)}
 
 
-_BYTE_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
 
 
 class WordEncoder:
@@ -66,7 +66,7 @@ class WordEncoder:
             if word not in known:
                 known[word] = len(ends) - 1
                 if word.isalpha() and max(word) < "\u0250" and word == word.lower():  # Latin: nothing to normalize or split
-                    letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
                     ids.extend([token.id for token in self._model.tokenize(letters)])
                 else:
                     ids.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
