@@ -8,8 +8,8 @@ Two texts link when the Jaccard similarity of their 5-word shingle sets is at le
    element in common. The order goes by how many texts hold an element, rarest first, so
    that a passage shared by a third of all documents brings no groups of that size.
 3. Nodes that share such an element form a tile, cut into bands of similar set size. A
-   first round checks each node only against the smallest node it met in any tile;
-   groups of copies mostly connect there. A second round compares the nodes of a tile
+   first round checks each node only against the two smallest nodes of tiles that it met
+   most often; groups of copies mostly connect there. A second round compares the nodes of a tile
    that are still apart by hashed bitmaps, whose bit counts bound the overlap from
    above; what may still be similar is checked by intersecting the sorted sets.
 """
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -29,6 +29,7 @@ from dockcast.llm.scratch import materialize
 from dockcast.llm.shingles import mix, shingle_sets
 
 SLOTS = 1024  # groups of counters; each holds 2**16 of them
+TEXTS = 2000  # texts whose sets are held at once
 BLOCK = 1024
 SMALL = 32  # nodes up to which a tile is compared together with others
 
@@ -47,23 +48,24 @@ def _profiles(batches: Batches) -> Batches:
         yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64())], ["doc_id", "n_shingles", "node"])
 
 
-def _new_sets(batches: Batches) -> Iterator[list[tuple[int, np.ndarray, int]]]:
-    """(node, set, place in batch) of non-empty texts; a set repeated within the task comes once."""
+def _new_sets(batches: Batches) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """(node, set) of non-empty texts, some texts at a time; a set repeated within the task comes once."""
     seen: set[int] = set()
     for batch in batches:
-        found = []
-        for place, values in enumerate(shingle_sets(batch.column("text"))):
-            if len(values) and (node := _node(values)) not in seen:
-                seen.add(node)
-                found.append((node, values, place))
-        yield found
+        for begin in range(0, len(batch), TEXTS):
+            found = []
+            for values in shingle_sets(batch.column("text").slice(begin, TEXTS)):
+                if len(values) and (node := _node(values)) not in seen:
+                    seen.add(node)
+                    found.append((node, values))
+            yield found
 
 
 def _counter_blocks(batches: Batches) -> Batches:
     """The counters that a batch's elements add to, 16 bits each, by slot."""
     for found in _new_sets(batches):
         if found:
-            counters = np.sort(np.concatenate([values for _, values, _ in found]) >> np.uint64(38))
+            counters = np.sort(np.concatenate([values for _, values in found]) >> np.uint64(38))
             slots = (counters >> np.uint64(16)).astype(np.int64)
             bounds = np.searchsorted(slots, np.arange(SLOTS + 1))
             low = counters.astype(np.uint16)
@@ -104,7 +106,7 @@ def _prefixes(common):
         table = common.value
         for found in _new_sets(batches):
             keys, sizes = [], []
-            for _, values, _ in found:
+            for _, values in found:
                 counter = values >> np.uint64(38)
                 level = table[counter >> np.uint64(1)] >> (counter & np.uint64(1)).astype(np.uint8) * 4 & 15
                 size = len(values) - -(-3 * len(values) // 4) + 1
@@ -113,7 +115,7 @@ def _prefixes(common):
             yield pa.record_batch(
                 [
                     pa.array(np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)),
-                    pa.array(np.repeat(np.array([node for node, _, _ in found], np.int64), sizes)),
+                    pa.array(np.repeat(np.array([node for node, _ in found], np.int64), sizes)),
                 ],
                 ["key", "node"],
             )
@@ -295,7 +297,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = spark.sparkContext.broadcast(_marks(shared))
     texts = named.select("text").mapInArrow(_texts_of(wanted), "node long, n long, bits binary, text string")
     texts = materialize(texts.dropDuplicates(["node"]), "texts")
-    stars = shared.where("node <> hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b"))
+    often = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    met = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).count()
+    stars = met.withColumn("rank", F.row_number().over(often)).where("rank <= 2").select("a", "b")
     links = materialize(_links(stars, texts), "links")
 
     roots = connected_components(links)
