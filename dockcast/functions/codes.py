@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 DEFAULT_CONDITION_CODES = {"Clear": 1, "Clouds": 2}
 
 # An optionally signed run of decimal digits, nothing around it.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_int_text(text: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -324,23 +325,41 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasts
 
-# Fitted runs of this process, by session, table folder, output folder and run
-# time.  A fit is the expensive part of every forecast report, so the
-# forecasts, scores and model reports of one run time share one fit per session.
-_FITTED: dict[tuple[str, str, str, ForecastParams], dict[tuple[datetime, int], RunSummary]] = {}
+# Fitted runs of this process, by session, output folder, parameters and state of
+# the input files.  A fit is the expensive part of every forecast report, so the
+# forecasts, scores and model reports of one run time share one fit as long as the
+# tables stay as they are.  The oldest entry goes when there are more than FITTED_KEPT.
+_FITTED: dict[tuple, dict[tuple[datetime, int], RunSummary]] = {}
+FITTED_KEPT = 8
+
+
+def _table_state(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    files = spark.read.parquet(f"{data_dir}/{name}.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    return tuple(files.distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
 
 
 def _fitted_runs(
-    spark: SparkSession, data_dir: str, as_ofs: list[datetime], steps: tuple[int, ...] = (30, 60, 120)
+    spark: SparkSession,
+    data_dir: str,
+    as_ofs: list[datetime],
+    steps: tuple[int, ...] = (30, 60, 120),
+    seed: int | None = None,
 ) -> dict[tuple[datetime, int], RunSummary]:
-    """Fit (once per session) and publish every requested (run time, horizon)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), dataset_dir(spark, data_dir), FORECAST_PARAMS)
+    """Fit (once per state of the tables) and publish every requested (run time, horizon)."""
+    params = FORECAST_PARAMS if seed is None else replace(FORECAST_PARAMS, seed=seed)
+    state = tuple(_table_state(spark, data_dir, name) for name in ("snapshots", "stations"))
+    key = (spark.sparkContext.applicationId, dataset_dir(spark, data_dir), params, state)
     known = _FITTED.setdefault(key, {})
+    while len(_FITTED) > FITTED_KEPT:
+        del _FITTED[next(iter(_FITTED))]
     missing = sorted({a for a in as_ofs for step in steps if (a, step) not in known})
     if missing:
         horizons = tuple(h for h in HORIZONS if h.step_min in steps)
         batch = fit_forecasts(
-            _t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), missing, horizons, FORECAST_PARAMS
+            _t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), missing, horizons, params
         )
         try:
             publish_runs(batch, dataset_dir(spark, data_dir))
@@ -350,23 +369,31 @@ def _fitted_runs(
     return {(a, step): known[(a, step)] for a in as_ofs for step in steps}
 
 
-def _forecast_one(spark: SparkSession, data_dir: str, step_min: int, as_of: datetime) -> DataFrame:
-    run = _fitted_runs(spark, data_dir, [as_of], (step_min,))[(as_of, step_min)]
+def _forecast_one(
+    spark: SparkSession, data_dir: str, step_min: int, as_of: datetime, seed: int | None = None
+) -> DataFrame:
+    run = _fitted_runs(spark, data_dir, [as_of], (step_min,), seed)[(as_of, step_min)]
     stamp = ts_literal(cut_minute_py(as_of))
     table = f"{dataset_dir(spark, data_dir)}/predict_{run.horizon}"
     return read_back(spark, table, FORECASTS).where(F.col("time") == stamp)
 
 
-def forecast_30m(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _forecast_one(spark, data_dir, 30, as_of)
+def forecast_30m(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int | None = None
+) -> DataFrame:
+    return _forecast_one(spark, data_dir, 30, as_of, seed)
 
 
-def forecast_1h(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _forecast_one(spark, data_dir, 60, as_of)
+def forecast_1h(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int | None = None
+) -> DataFrame:
+    return _forecast_one(spark, data_dir, 60, as_of, seed)
 
 
-def forecast_2h(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return _forecast_one(spark, data_dir, 120, as_of)
+def forecast_2h(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int | None = None
+) -> DataFrame:
+    return _forecast_one(spark, data_dir, 120, as_of, seed)
 
 
 def _publish_combined(spark: SparkSession, data_dir: str, as_ofs: list[datetime]) -> DataFrame:
@@ -443,9 +470,18 @@ def now_all(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF)
         _t(spark, data_dir, "snapshots"), _t(spark, data_dir, "forecast_log"), _accepted(spark, data_dir), as_of
     )
     out = dataset_dir(spark, data_dir)
-    replace_partitions(rows, f"{out}/now_all", COMBINED, ["time"])
     stamp = ts_literal(cut_minute_py(as_of + timedelta(minutes=1)))
-    return read_back(spark, f"{out}/now_all", COMBINED).where(F.col("time") == stamp)
+    _publish_comparisons(rows, spark.range(1).select(stamp.alias("time")), f"{out}/now_all")
+    return read_back(spark, f"{out}/now_all", COMBINED).where((F.col("time") == stamp) & F.col("station_id").isNotNull())
+
+
+def _publish_comparisons(rows: DataFrame, stamps: DataFrame, path: str) -> None:
+    """Replace what the table holds for every stamp, also where a run now has no rows.
+
+    Each run writes a row without a station, so that its partition is always replaced;
+    readers leave that row out.
+    """
+    replace_partitions(rows.unionByName(stamps, allowMissingColumns=True), path, COMBINED, ["time"])
 
 
 def _backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,12 +496,12 @@ def now_all_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return it read back, each row with its run time."""
     grid = compare.RunGrid(BACKFILL_START, 10, BACKFILL_RUNS)
     out = dataset_dir(spark, data_dir)
-    replace_partitions(_backfill_rows(spark, data_dir).drop("as_of"), f"{out}/now_all", COMBINED, ["time"])
     # Runs are at least a minute apart, so each comparison stamp names one run.
     runs = spark.createDataFrame(
         [(cut_minute_py(a + timedelta(minutes=1)), a) for a in grid.times()], "time timestamp_ntz, as_of timestamp_ntz"
     )
-    published = read_back(spark, f"{out}/now_all", COMBINED)
+    _publish_comparisons(_backfill_rows(spark, data_dir).drop("as_of"), runs.select("time"), f"{out}/now_all")
+    published = read_back(spark, f"{out}/now_all", COMBINED).where("station_id IS NOT NULL")
     return published.join(F.broadcast(runs), "time", "inner").select(*COMBINED.fieldNames(), "as_of")
 
 

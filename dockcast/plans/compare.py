@@ -46,7 +46,10 @@ class RunGrid:
 
 
 def _micros_since(start: datetime, ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", ts_literal(start), ts)
+    """Wall-clock time since ``start``, whatever the session zone's clock changes."""
+    apart = ts - ts_literal(start)
+    whole = F.extract(F.lit("DAY"), apart) * 86_400 + F.extract(F.lit("HOUR"), apart) * 3_600 + F.extract(F.lit("MINUTE"), apart) * 60
+    return whole.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), apart) * 1_000_000).cast("bigint")
 
 
 def grid_points(grid: RunGrid, ts: Column, after_min_lo: int, after_min_hi: int) -> Column:
@@ -127,15 +130,17 @@ def _pairs(comparisons: DataFrame) -> DataFrame:
 
 
 def forecast_metrics(comparisons: DataFrame) -> DataFrame:
-    """Per horizon: pairs, MSE, RMSE, MAE and R squared of forecast vs now."""
+    """Per horizon: pairs, MSE, RMSE, MAE and R squared of forecast vs now; a horizon without pairs has nulls."""
     now, forecast = F.col("now"), F.col("forecast")
-    return _pairs(comparisons).groupBy("horizon").agg(
+    horizons = comparisons.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, HORIZON_COLUMNS.values()))).alias("horizon"))
+    found = _pairs(comparisons).groupBy("horizon").agg(
         F.count(F.lit(1)).cast("bigint").alias("pairs"),
         metrics.mse(now, forecast).alias("mse"),
         metrics.rmse(now, forecast).alias("rmse"),
         metrics.mae(now, forecast).alias("mae"),
         metrics.r2(now, forecast).alias("r2"),
     )
+    return horizons.join(found, "horizon", "left").withColumn("pairs", F.coalesce("pairs", F.lit(0).cast("bigint")))
 
 
 def station_errors(comparisons: DataFrame) -> DataFrame:

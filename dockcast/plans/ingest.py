@@ -72,7 +72,7 @@ def ingest_weather(responses: DataFrame, start_id: int) -> Ingested:
         good.withColumn("__page", F.lit(1)).withColumn("__pos", F.lit(1)), start_id, page="__page", pos="__pos"
     )
     rejected = flagged.where(~F.col("has_main")).select(
-        "fetched_at", "cod", F.substring("body", 1, 200).alias("body_head")
+        "fetched_at", "cod", "body"
     )
     return Ingested(conform(numbered, WEATHER_OBS), rejected)
 

@@ -76,7 +76,7 @@ def parse_bike_pages(pages: DataFrame) -> DataFrame:
 def unparsed_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not valid JSON or lacks the row array."""
     return with_page_rows(distinct_pages(pages)).where(F.col("rows").isNull()).select(
-        *PAGE_KEY, F.substring("body", 1, 200).alias("body_head")
+        *PAGE_KEY, "body"
     )
 
 
