@@ -146,8 +146,8 @@ def _shared(batches: Batches) -> Batches:
 
 
 def _bitmap(values: np.ndarray) -> bytes:
-    """One bit for each hashed element, in a power of two of at least twice as many bits."""
-    bits = np.zeros(max(64, 1 << (2 * len(values) - 1).bit_length()), np.uint8)
+    """One bit for each hashed element, in a power of two of at least four times as many bits."""
+    bits = np.zeros(max(64, 1 << (4 * len(values) - 1).bit_length()), np.uint8)
     bits[(values & np.uint64(len(bits) - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -303,13 +303,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(_links(stars, texts), "links")
 
     roots = connected_components(links)
-    apart = (
-        shared.join(roots, "node", "left")
-        .select("key", "node", F.coalesce("root", "node").alias("root"))
-        .join(texts.select("node", "n", "bits"), "node")
-    )
+    apart = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     several = apart.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    tiles = apart.join(several, "key").select("key", "root", "node", "n", "bits").repartition("key").sortWithinPartitions("key", "n")
+    open_tiles = apart.join(several, "key").join(texts.select("node", "n", "bits"), "node").select("key", "root", "node", "n", "bits")
+    tiles = open_tiles.repartition("key").sortWithinPartitions("key", "n")
     pairs = materialize(tiles.mapInArrow(_tiles, "b long, a long").distinct(), "pairs")
     links = links.unionByName(_links(pairs, texts))
 
