@@ -89,7 +89,7 @@ class ToxicityModel:
 
 
 def fit(
-    texts: pa.Array, toxic: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_share: float = 0.01, decay: float = 0.01, seed: int = 7
+    texts: pa.Array, toxic: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_share: float = 0.01, decay: float = 0.025, seed: int = 7
 ) -> ToxicityModel:
     """Train subword embeddings and softmax together (full-batch Adam).
 
@@ -98,6 +98,8 @@ def fit(
     words, place, bounds = _words(texts)
     text, table, counts = _passages(place, bounds)
     toxic, n_docs = toxic[text], len(text)
+    share = 1 / np.bincount(text)[text]  # long texts teach no more than short ones
+    share /= share.sum()
     doc, word = np.nonzero(counts)[0], table[counts]
     seen = np.unique(text[doc] * len(words) + word) % max(len(words), 1)
     common = np.flatnonzero(np.bincount(seen, minlength=len(words)) >= max(3, min_share * (len(bounds) - 1)))
@@ -111,7 +113,7 @@ def fit(
     def train(target: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         target = np.stack([1 - target, target])
         start = np.random.default_rng(seed).normal(0, 1, (2, dim))
-        weights = [np.zeros((dim, n_features)), start, np.log(np.maximum(target.mean(1), 1e-6))]
+        weights = [np.zeros((dim, n_features)), start, np.log(np.maximum(target @ share, 1e-6))]
         first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
         for step in range(1, epochs + 1):
             embedding, softmax, bias = weights
@@ -119,7 +121,7 @@ def fit(
             by_doc = np.stack([np.bincount(doc, row[word], n_docs) for row in by_word]) / PASSAGE_WORDS
             logits = softmax @ by_doc + bias[:, None]
             chance = np.exp(logits - logits.max(0))
-            error = (chance / chance.sum(0) - target) / n_docs
+            error = (chance / chance.sum(0) - target) * share
             to_word = np.stack([np.bincount(word, row[doc], n_words) * per_word for row in softmax.T @ error / PASSAGE_WORDS])
             to_subword = np.stack([np.bincount(column, row[owners], n_features) for row in to_word]) + decay / n_docs * embedding
             slopes = (to_subword, error @ by_doc.T, error.sum(1))
