@@ -7,11 +7,13 @@ Two texts link when the Jaccard similarity of their 5-word shingle sets is at le
 2. Of sets that similar, the first quarter of each (under any common order) has an
    element in common. The order goes by how many texts hold an element, rarest first, so
    that a passage shared by a third of all documents brings no groups of that size.
-3. Nodes that share such an element form a tile, cut into bands of similar set size. A
-   first round checks each node only against the two smallest nodes of tiles that it met
-   most often; groups of copies mostly connect there. A second round compares the nodes of a tile
-   that are still apart by hashed bitmaps, whose bit counts bound the overlap from
-   above; what may still be similar is checked by intersecting the sorted sets.
+3. Nodes that share such an element form a tile, cut into bands of similar set size;
+   elements with the same nodes make one tile. A first round checks each node only
+   against the two smallest nodes of tiles that it met most often; groups of copies mostly
+   connect there. Nodes of a tile that are still apart are compared by hashed bitmaps,
+   whose bit counts bound the overlap from above. The second round checks the most
+   promising pair of each group connected so far, the third every pair that may still be
+   similar, both by intersecting the sorted sets.
 """
 
 from __future__ import annotations
@@ -124,15 +126,19 @@ def _prefixes(common):
 
 
 def _shared(batches: Batches) -> Batches:
-    """Rows of keys that several nodes share, with the key's smallest node; rows come sorted by key and node."""
+    """The nodes of each key that several share, with the smallest of them; rows come sorted by key and node.
+
+    A tile is named by a hash of its nodes, so that keys with the same nodes name the same tile.
+    """
     key = node = np.empty(0, np.int64)
 
     def runs(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
         first = np.flatnonzero(np.diff(key, prepend=key[0] - 1 if len(key) else 0))
         sizes = np.diff(first, append=len(key))
         hub, last = np.repeat(node[first], sizes), np.repeat(node[first + sizes - 1], sizes)
+        tile = np.repeat(np.add.reduceat(mix(node.view(np.uint64)), first).view(np.int64), sizes)
         several = hub != last
-        return pa.record_batch([pa.array(x[several]) for x in (key, node, hub)], ["key", "node", "hub"])
+        return pa.record_batch([pa.array(x[several]) for x in (tile, node, hub)], ["tile", "node", "hub"])
 
     for batch in batches:
         key = np.concatenate([key, batch.column("key").to_numpy()])
@@ -201,81 +207,119 @@ def _fold(bits: np.ndarray, width: int) -> np.ndarray:
     return bits
 
 
-def _tile_pairs(root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one tile that are apart so far and may be similar by size and bit counts."""
-    order = np.lexsort((node, n))
-    root, node, n = root[order], node[order], n[order]
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]  # rows i and j, and the most their similarity can be
+
+
+def _tile_pairs(root: np.ndarray, n: np.ndarray, bits: list[bytes], every: bool) -> Iterator[Pairs]:
+    """Pairs of one tile that are apart so far and may be similar by size and bit counts; rows are sorted by size.
+
+    Unless ``every`` pair is wanted, the best one of each row in each block.
+    """
     for begin in range(0, len(n), BLOCK):
         mine = slice(begin, min(begin + BLOCK, len(n)))
         last = int(np.searchsorted(n, 4 * n[mine][-1] // 3, "right"))
-        width = len(bits[order[begin]]) // 8
-        rows = np.vstack([_fold(np.frombuffer(bits[k], np.uint64)[None], width) for k in order[mine]])
+        width = len(bits[begin]) // 8
+        rows = np.vstack([_fold(np.frombuffer(x, np.uint64)[None], width) for x in bits[mine]])
         for other in range(begin, last, BLOCK):
             yours = slice(other, min(other + BLOCK, last))
-            columns = np.vstack([_fold(np.frombuffer(bits[k], np.uint64)[None], width) for k in order[yours]])
+            columns = np.vstack([_fold(np.frombuffer(x, np.uint64)[None], width) for x in bits[yours]])
             missing = np.zeros((len(rows), len(columns)), np.int64)
             for k in range(width):
                 missing += np.bitwise_count(rows[:, None, k] & ~columns[None, :, k])
             most = n[mine, None] - missing  # no more elements than these are shared
-            fits = (7 * most >= 3 * (n[mine, None] + n[None, yours])) & (root[mine, None] != root[None, yours])
+            total = n[mine, None] + n[None, yours]
+            fits = (7 * most >= 3 * total) & (root[mine, None] != root[None, yours])
             fits &= np.arange(begin, mine.stop)[:, None] < np.arange(other, yours.stop)[None]
-            i, j = np.nonzero(fits)
-            yield node[mine][i], node[yours][j]
-
-
-def _small_tile_pairs(key: np.ndarray, root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> np.ndarray:
-    """The same for all tiles of at most ``SMALL`` nodes at once; rows are sorted by key and size."""
+            if every:
+                i, j = np.nonzero(fits)
+            else:
+                bound = np.where(fits, most / total, 0)
+                i = np.concatenate([np.arange(len(rows)), bound.argmax(0)])
+                j = np.concatenate([bound.argmax(1), np.arange(len(columns))])
+                i, j = i[fits[i, j]], j[fits[i, j]]
+            yield begin + i, other + j, most[i, j] / total[i, j]
+
+
+def _small_tile_pairs(tile: np.ndarray, root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> Pairs:
+    """All such pairs of all tiles of at most ``SMALL`` nodes at once; rows are sorted by tile and size."""
     found = []
     for step in range(1, SMALL):
-        i = np.flatnonzero((key[step:] == key[:-step]) & (root[step:] != root[:-step]) & (3 * n[step:] <= 4 * n[:-step]))
+        i = np.flatnonzero((tile[step:] == tile[:-step]) & (root[step:] != root[:-step]) & (3 * n[step:] <= 4 * n[:-step]))
         found.append(np.stack([i, i + step]))
-    pairs = np.concatenate(found, axis=1)
-    _, first = np.unique(mix(node[pairs[0]].view(np.uint64)) + node[pairs[1]].view(np.uint64), return_index=True)
-    pairs = pairs[:, first]
-    fits = np.zeros(pairs.shape[1], bool)
+    pairs = _once(np.concatenate(found, axis=1), node)
+    bound = np.zeros(pairs.shape[1])
     for k, (i, j) in enumerate(pairs.T.tolist()):
         a, b, width = int.from_bytes(bits[i], "little"), int.from_bytes(bits[j], "little"), 8 * len(bits[i])
         if len(bits[j]) > len(bits[i]):  # at most twice as long
             b = b >> width | b & (1 << width) - 1
-        fits[k] = 7 * (n[i] - (a & ~b).bit_count()) >= 3 * (n[i] + n[j])
-    return node[pairs[:, fits]]
+        most, total = n[i] - (a & ~b).bit_count(), n[i] + n[j]
+        bound[k] = most / total if 7 * most >= 3 * total else 0
+    return *pairs[:, bound > 0], bound[bound > 0]
+
+
+def _once(pairs: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Row pairs without those that name the same two nodes again."""
+    both = np.sort(node[pairs], axis=0).view(np.uint64)
+    return pairs[:, np.unique(mix(both[0]) + both[1], return_index=True)[1]]
+
 
+def _best_of_roots(pairs: np.ndarray, bound: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """For each root, its pair of highest bound."""
+    order = np.argsort(-np.tile(bound, 2), kind="stable")
+    _, first = np.unique(root[pairs].reshape(-1)[order], return_index=True)
+    return pairs[:, np.unique(order[first] % max(len(bound), 1))]
 
-def _tiles(batches: Batches) -> Batches:
-    """Candidate pairs of each tile; rows come sorted by key and size."""
-    columns = ("key", "root", "node", "n")
-    rest: pa.Table | None = None
+
+def _tiles(every: bool):
+    """Candidate pairs of each tile, with their roots; rows come sorted by tile and size."""
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        key, root, node, n = (table[name].to_numpy() for name in columns)
+        tile, root, node, n = (table[name].to_numpy() for name in ("tile", "root", "node", "n"))
         bits = table["bits"].to_pylist()
-        bounds = np.flatnonzero(np.diff(key, prepend=key[0] - 1, append=key[-1] + 1))
+        bounds = np.flatnonzero(np.diff(tile, prepend=tile[0] - 1, append=tile[-1] + 1))
         sizes = np.diff(bounds)
         small = np.flatnonzero(np.repeat(sizes <= SMALL, sizes))
-        found = [_small_tile_pairs(key[small], root[small], node[small], n[small], [bits[k] for k in small])]
+        i, j, bound = _small_tile_pairs(tile[small], root[small], node[small], n[small], [bits[k] for k in small])
+        found = [(small[i], small[j], bound)]
         for k in np.flatnonzero(sizes > SMALL):
-            tile = slice(bounds[k], bounds[k + 1])
-            found += [np.stack(pair) for pair in _tile_pairs(root[tile], node[tile], n[tile], bits[tile])]
-        both = np.sort(np.concatenate(found, axis=1), axis=0)
-        return pa.record_batch([pa.array(both[0]), pa.array(both[1])], ["b", "a"])
+            rows = slice(bounds[k], bounds[k + 1])
+            found += [(rows.start + i, rows.start + j, bound) for i, j, bound in _tile_pairs(root[rows], n[rows], bits[rows], every)]
+        i, j, bound = (np.concatenate(column) for column in zip(*found, strict=True))
+        both = np.stack([i, j])
+        both = _once(both if every else _best_of_roots(both, bound, root), node)
+        a, b = np.where(node[both[0]] > node[both[1]], both, both[::-1])
+        return pa.record_batch([pa.array(x) for x in (node[a], node[b], root[a], root[b])], ["a", "b", "root_a", "root_b"])
 
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        rest = table if rest is None else pa.concat_tables([rest, table])
-        key = rest["key"].to_numpy()
-        if len(key) and key[0] != key[-1]:
-            end = int(np.searchsorted(key, key[-1]))
-            yield pairs(rest.slice(0, end))
-            rest = rest.slice(end)
-    if rest is not None and len(rest):
-        yield pairs(rest)
+    def of(batches: Batches) -> Batches:
+        rest: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            tile = rest["tile"].to_numpy()
+            if len(tile) and tile[0] != tile[-1]:
+                end = int(np.searchsorted(tile, tile[-1]))
+                yield pairs(rest.slice(0, end))
+                rest = rest.slice(end)
+        if rest is not None and len(rest):
+            yield pairs(rest)
+
+    return of
+
+
+def _candidates(shared: DataFrame, roots: DataFrame, texts: DataFrame, every: bool) -> DataFrame:
+    """Pairs of nodes that share a tile, have different roots and may be similar."""
+    apart = shared.join(roots, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("root"))
+    several = apart.groupBy("tile").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("tile")
+    tiles = apart.join(several, "tile").join(texts.select("node", "n", "bits"), "node").select("tile", "root", "node", "n", "bits")
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "n")
+    return in_order.mapInArrow(_tiles(every), "a long, b long, root_a long, root_b long").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose texts are similar."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").where(_similar("text_a", "text_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(_similar("text_a", "text_b")).select(pairs.columns)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -292,25 +336,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     common = spark.sparkContext.broadcast(_commonness(named))
     keys = named.select("text").mapInArrow(_prefixes(common), "key long, node long")
     in_order = keys.repartition("key").sortWithinPartitions("key", "node")
-    shared = materialize(in_order.mapInArrow(_shared, "key long, node long, hub long"), "shared")
+    shared = in_order.mapInArrow(_shared, "tile long, node long, hub long").groupBy("tile", "node", "hub").agg(F.count("*").alias("times"))
+    shared = materialize(shared, "shared")
 
     wanted = spark.sparkContext.broadcast(_marks(shared))
     texts = named.select("text").mapInArrow(_texts_of(wanted), "node long, n long, bits binary, text string")
     texts = materialize(texts.dropDuplicates(["node"]), "texts")
-    often = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    met = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).count()
+    often = Window.partitionBy("a").orderBy(F.desc("times"), "b")
+    met = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.sum("times").alias("times"))
     stars = met.withColumn("rank", F.row_number().over(often)).where("rank <= 2").select("a", "b")
-    links = materialize(_links(stars, texts), "links")
-
-    roots = connected_components(links)
-    apart = shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    several = apart.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    open_tiles = apart.join(several, "key").join(texts.select("node", "n", "bits"), "node").select("key", "root", "node", "n", "bits")
-    tiles = open_tiles.repartition("key").sortWithinPartitions("key", "n")
-    pairs = materialize(tiles.mapInArrow(_tiles, "b long, a long").distinct(), "pairs")
-    links = links.unionByName(_links(pairs, texts))
+    roots = connected_components(_links(stars, texts))
+    for every in (False, True):
+        pairs = materialize(_candidates(shared, roots, texts, every), "pairs")
+        links = _links(pairs, texts).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+        roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
-    roots = connected_components(links)
     members = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "root", "left").select(
