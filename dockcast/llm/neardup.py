@@ -7,13 +7,14 @@ Two texts link when the Jaccard similarity of their 5-word shingle sets is at le
 2. Of sets that similar, the first quarter of each (under any common order) has an
    element in common. The order goes by how many texts hold an element, rarest first, so
    that a passage shared by a third of all documents brings no groups of that size.
-3. Nodes that share such an element form a tile, cut into bands of similar set size;
-   elements with the same nodes make one tile. A first round checks each node only
-   against the two smallest nodes of tiles that it met most often; groups of copies mostly
-   connect there. Nodes of a tile that are still apart are compared by hashed bitmaps,
-   whose bit counts bound the overlap from above. The second round checks the most
-   promising pair of each group connected so far, the third every pair that may still be
-   similar, both by intersecting the sorted sets.
+3. Nodes that share such an element form a tile; elements with the same two smallest nodes
+   make one tile. A large tile is dealt out in blocks, and every two blocks that may hold a
+   new link meet in a group of their own, so that no task needs a whole tile. A first round
+   checks each node only against the smallest nodes of tiles, the two that it met most often;
+   groups of copies mostly connect there. Nodes of a tile that are still apart are compared
+   by hashed bitmaps, whose bit counts bound the overlap from above. The second round checks
+   the most promising pair of each group connected so far, the third every pair that may
+   still be similar, both by intersecting the sorted sets.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from dockcast.llm.shingles import mix, shingle_sets
 
 SLOTS = 1024  # groups of counters; each holds 2**16 of them
 TEXTS = 2000  # texts whose sets are held at once
-BLOCK = 1024
+BLOCK = 1024  # nodes of a tile that are dealt out together, about
+HELD = 1 << 20  # candidate pairs held before they are handed on, about
 SMALL = 32  # nodes up to which a tile is compared together with others
 
 Batches = Iterator[pa.RecordBatch]
@@ -128,27 +130,24 @@ def _prefixes(common):
 def _shared(batches: Batches) -> Batches:
     """The nodes of each key that several share, with the smallest of them; rows come sorted by key and node.
 
-    A tile is named by a hash of its nodes, so that keys with the same nodes name the same tile.
+    A tile is named by the two smallest nodes of a key, so that the many keys of a group
+    of copies name few tiles, and rows are handed on as they come.
     """
-    key = node = np.empty(0, np.int64)
-
-    def runs(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-        first = np.flatnonzero(np.diff(key, prepend=key[0] - 1 if len(key) else 0))
-        sizes = np.diff(first, append=len(key))
-        hub, last = np.repeat(node[first], sizes), np.repeat(node[first + sizes - 1], sizes)
-        tile = np.repeat(np.add.reduceat(mix(node.view(np.uint64)), first).view(np.int64), sizes)
-        several = hub != last
-        return pa.record_batch([pa.array(x[several]) for x in (tile, node, hub)], ["tile", "node", "hub"])
-
+    key = node = np.empty(0, np.int64)  # the last key may go on in the next batch: its two smallest nodes
     for batch in batches:
         key = np.concatenate([key, batch.column("key").to_numpy()])
         node = np.concatenate([node, batch.column("node").to_numpy()])
-        if len(key) and key[0] != key[-1]:
-            end = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
-            yield runs(key[:end], node[:end])
-            key, node = key[end:], node[end:]
-    if len(key):
-        yield runs(key, node)
+        if not len(key):
+            continue
+        new = np.append(True, (np.diff(key) != 0) | (np.diff(node) != 0))
+        key, node = key[new], node[new]
+        first = np.flatnonzero(np.append(True, np.diff(key) != 0))
+        sizes = np.diff(first, append=len(key))
+        second = node[first + (sizes > 1)].view(np.uint64)
+        tile = mix(mix(node[first].view(np.uint64)) + second).view(np.int64)
+        several = np.repeat(sizes > 1, sizes)
+        yield pa.record_batch([pa.array(x[several]) for x in (np.repeat(tile, sizes), node, np.repeat(node[first], sizes))], ["tile", "node", "hub"])
+        key, node = key[first[-1]:][:2], node[first[-1]:][:2]
 
 
 def _bitmap(values: np.ndarray) -> bytes:
@@ -210,8 +209,13 @@ def _fold(bits: np.ndarray, width: int) -> np.ndarray:
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]  # rows i and j, and the most their similarity can be
 
 
-def _tile_pairs(root: np.ndarray, n: np.ndarray, bits: list[bytes], every: bool) -> Iterator[Pairs]:
-    """Pairs of one tile that are apart so far and may be similar by size and bit counts; rows are sorted by size.
+def _meet(side_a: np.ndarray, side_b: np.ndarray) -> np.ndarray:
+    """Whether rows are compared: those of two blocks across, those of a single one (side 2) among themselves."""
+    return (side_a != side_b) | (side_a == 2)
+
+
+def _tile_pairs(side: np.ndarray, root: np.ndarray, n: np.ndarray, bits: list[bytes], every: bool) -> Iterator[Pairs]:
+    """Pairs of one group that are apart so far and may be similar by size and bit counts; rows are sorted by size.
 
     Unless ``every`` pair is wanted, the best one of each row in each block.
     """
@@ -228,7 +232,7 @@ def _tile_pairs(root: np.ndarray, n: np.ndarray, bits: list[bytes], every: bool)
                 missing += np.bitwise_count(rows[:, None, k] & ~columns[None, :, k])
             most = n[mine, None] - missing  # no more elements than these are shared
             total = n[mine, None] + n[None, yours]
-            fits = (7 * most >= 3 * total) & (root[mine, None] != root[None, yours])
+            fits = (7 * most >= 3 * total) & (root[mine, None] != root[None, yours]) & _meet(side[mine, None], side[None, yours])
             fits &= np.arange(begin, mine.stop)[:, None] < np.arange(other, yours.stop)[None]
             if every:
                 i, j = np.nonzero(fits)
@@ -240,11 +244,12 @@ def _tile_pairs(root: np.ndarray, n: np.ndarray, bits: list[bytes], every: bool)
             yield begin + i, other + j, most[i, j] / total[i, j]
 
 
-def _small_tile_pairs(tile: np.ndarray, root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> Pairs:
-    """All such pairs of all tiles of at most ``SMALL`` nodes at once; rows are sorted by tile and size."""
+def _small_tile_pairs(tile: np.ndarray, side: np.ndarray, root: np.ndarray, node: np.ndarray, n: np.ndarray, bits: list[bytes]) -> Pairs:
+    """All such pairs of all groups of at most ``SMALL`` nodes at once; rows are sorted by group and size."""
     found = []
     for step in range(1, SMALL):
-        i = np.flatnonzero((tile[step:] == tile[:-step]) & (root[step:] != root[:-step]) & (3 * n[step:] <= 4 * n[:-step]))
+        alike = (tile[step:] == tile[:-step]) & (3 * n[step:] <= 4 * n[:-step])
+        i = np.flatnonzero(alike & (root[step:] != root[:-step]) & _meet(side[step:], side[:-step]))
         found.append(np.stack([i, i + step]))
     pairs = _once(np.concatenate(found, axis=1), node)
     bound = np.zeros(pairs.shape[1])
@@ -271,24 +276,33 @@ def _best_of_roots(pairs: np.ndarray, bound: np.ndarray, root: np.ndarray) -> np
 
 
 def _tiles(every: bool):
-    """Candidate pairs of each tile, with their roots; rows come sorted by tile and size."""
+    """Candidate pairs of each group of nodes, with their roots; rows come sorted by group and size."""
 
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        tile, root, node, n = (table[name].to_numpy() for name in ("tile", "root", "node", "n"))
+    def pairs(table: pa.Table) -> Batches:
+        tile, side, root, node, n = (table[name].to_numpy() for name in ("tile", "side", "root", "node", "n"))
         bits = table["bits"].to_pylist()
+
+        def chosen(found: list[Pairs]) -> pa.RecordBatch:
+            i, j, bound = (np.concatenate(column) for column in zip(*found, strict=True))
+            both = np.stack([i, j])
+            both = _once(both if every else _best_of_roots(both, bound, root), node)
+            a, b = np.where(node[both[0]] > node[both[1]], both, both[::-1])
+            return pa.record_batch([pa.array(x) for x in (node[a], node[b], root[a], root[b])], ["a", "b", "root_a", "root_b"])
+
         bounds = np.flatnonzero(np.diff(tile, prepend=tile[0] - 1, append=tile[-1] + 1))
         sizes = np.diff(bounds)
         small = np.flatnonzero(np.repeat(sizes <= SMALL, sizes))
-        i, j, bound = _small_tile_pairs(tile[small], root[small], node[small], n[small], [bits[k] for k in small])
+        i, j, bound = _small_tile_pairs(tile[small], side[small], root[small], node[small], n[small], [bits[k] for k in small])
         found = [(small[i], small[j], bound)]
         for k in np.flatnonzero(sizes > SMALL):
             rows = slice(bounds[k], bounds[k + 1])
-            found += [(rows.start + i, rows.start + j, bound) for i, j, bound in _tile_pairs(root[rows], n[rows], bits[rows], every)]
-        i, j, bound = (np.concatenate(column) for column in zip(*found, strict=True))
-        both = np.stack([i, j])
-        both = _once(both if every else _best_of_roots(both, bound, root), node)
-        a, b = np.where(node[both[0]] > node[both[1]], both, both[::-1])
-        return pa.record_batch([pa.array(x) for x in (node[a], node[b], root[a], root[b])], ["a", "b", "root_a", "root_b"])
+            for i, j, bound in _tile_pairs(side[rows], root[rows], n[rows], bits[rows], every):
+                found.append((rows.start + i, rows.start + j, bound))
+                if sum(len(bound) for *_, bound in found) > HELD:
+                    yield chosen(found)
+                    found = []
+        if found:
+            yield chosen(found)
 
     def of(batches: Batches) -> Batches:
         rest: pa.Table | None = None
@@ -298,20 +312,51 @@ def _tiles(every: bool):
             tile = rest["tile"].to_numpy()
             if len(tile) and tile[0] != tile[-1]:
                 end = int(np.searchsorted(tile, tile[-1]))
-                yield pairs(rest.slice(0, end))
+                yield from pairs(rest.slice(0, end))
                 rest = rest.slice(end)
         if rest is not None and len(rest):
-            yield pairs(rest)
+            yield from pairs(rest)
 
     return of
 
 
+def _dealt(apart: DataFrame, block: int) -> DataFrame:
+    """Deal the nodes of each tile that holds several roots into groups of at most about 2 * ``block`` nodes.
+
+    Any two nodes of a tile with different roots meet in one group. Nodes of the root
+    that most of a large tile has are never compared with each other, so their blocks
+    only meet those of the other nodes. Returns ``tile`` (now the group), side, root and node.
+    """
+    per_root = apart.groupBy("tile", "root").count()
+    tiles = per_root.groupBy("tile").agg(
+        F.count("*").alias("roots"), F.sum("count").alias("nodes"), F.max(F.struct("count", "root")).alias("main")
+    ).where("roots > 1")
+    large = F.col("nodes") > block
+    tiles = tiles.select(
+        "tile",
+        F.when(large, F.col("main.root")).alias("main"),
+        F.when(large, F.ceil((F.col("nodes") - F.col("main.count")) / block)).otherwise(1).alias("others"),
+        F.when(large, F.ceil(F.col("main.count") / block)).otherwise(0).alias("mains"),
+    )
+    place = F.xxhash64("node")
+    in_main = F.col("root").eqNullSafe(F.col("main"))
+    mine = F.when(in_main, F.col("others") + F.pmod(place, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(place, F.col("others")))
+    rows = apart.join(tiles, "tile").select("tile", "root", "node", "others", "mains", in_main.alias("in_main"), mine.alias("mine"))
+    last = F.when(F.col("in_main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("met"))
+    return met.select(
+        F.xxhash64("tile", F.least("mine", "met"), F.greatest("mine", "met")).alias("tile"),
+        F.when(F.col("mine") == F.col("met"), 2).otherwise((F.col("mine") < F.col("met")).cast("int")).alias("side"),
+        "root",
+        "node",
+    )
+
+
 def _candidates(shared: DataFrame, roots: DataFrame, texts: DataFrame, every: bool) -> DataFrame:
     """Pairs of nodes that share a tile, have different roots and may be similar."""
     apart = shared.join(roots, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("root"))
-    several = apart.groupBy("tile").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("tile")
-    tiles = apart.join(several, "tile").join(texts.select("node", "n", "bits"), "node").select("tile", "root", "node", "n", "bits")
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "n")
+    groups = _dealt(apart, BLOCK).join(texts.select("node", "n", "bits"), "node").select("tile", "side", "root", "node", "n", "bits")
+    in_order = groups.repartition("tile").sortWithinPartitions("tile", "n")
     return in_order.mapInArrow(_tiles(every), "a long, b long, root_a long, root_b long").distinct()
 
 

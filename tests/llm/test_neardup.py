@@ -1,5 +1,11 @@
 import re
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from dockcast.llm import neardup
 from dockcast.llm.neardup import near_duplicates
 
 from .conftest import ODD, words
@@ -22,7 +28,9 @@ def brute_force(rows):
     return {doc_id: (len(s), min(groups[r])) for (doc_id, _), s, r in zip(rows, sets, root)}
 
 
-def test_components_match_brute_force(documents):
+@pytest.mark.parametrize("block", [neardup.BLOCK, 3])
+def test_components_match_brute_force(documents, monkeypatch, block):
+    monkeypatch.setattr(neardup, "BLOCK", block)
     rows, doc_id = [], 100
     for base in range(12):
         text = words(base, 40 + 10 * base).split()
@@ -41,3 +49,30 @@ def test_odd_rows(documents):
     got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in near_duplicates(documents(ODD)).collect())
     assert got == [(0, 0, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 56, 6), (6, 56, 6), (7, 1, 7), (8, 1, 8)]
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_large_tiles_are_dealt_out_whole(spark):
+    # 200 nodes of one root and 100 nodes apart share a tile; two others share a small one.
+    root = {node: 0 if node < 200 else node for node in range(302)}
+    rows = [(1 if node < 300 else 2, node, root[node]) for node in root]
+    groups = {}
+    for r in neardup._dealt(spark.createDataFrame(rows, "tile long, node long, root long"), 20).collect():
+        groups.setdefault(r["tile"], []).append((r["node"], r["side"]))
+    assert max(map(len, groups.values())) < 100
+    met = [
+        (min(a, b), max(a, b)) for group in groups.values() for (a, s), (b, t) in combinations(group, 2) if root[a] != root[b] and (s != t or s == 2)
+    ]
+    assert sorted(met) == [(a, b) for a, b in combinations(range(302), 2) if root[a] != root[b] and (a < 300) == (b < 300)]
+
+
+def test_a_common_key_is_handed_on_as_it_comes():
+    read = []
+
+    def batches():
+        for k in range(5):
+            read.append(k)
+            yield pa.record_batch([pa.array(np.full(10, 7)), pa.array(np.arange(10) + 10 * k)], ["key", "node"])
+
+    found = neardup._shared(batches())
+    assert len(next(found)) == 10 and read == [0]
+    assert {node for batch in found for node in batch.column("node").to_pylist()} >= set(range(10, 50))
