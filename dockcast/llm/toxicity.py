@@ -89,11 +89,12 @@ class ToxicityModel:
 
 
 def fit(
-    texts: pa.Array, toxic: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_share: float = 0.01, decay: float = 0.025, seed: int = 7
+    texts: pa.Array, toxic: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_texts: int = 3, decay: float = 0.025, seed: int = 7
 ) -> ToxicityModel:
     """Train subword embeddings and softmax together (full-batch Adam).
 
-    Words in less than ``min_share`` of the training texts count in the averages but teach nothing.
+    Words in fewer than ``min_texts`` training texts count in the averages but teach nothing. The
+    limit does not grow with the sample, as each insult may be rare; weight decay holds rare words back.
     """
     words, place, bounds = _words(texts)
     text, table, counts = _passages(place, bounds)
@@ -102,7 +103,7 @@ def fit(
     share /= share.sum()
     doc, word = np.nonzero(counts)[0], table[counts]
     seen = np.unique(text[doc] * len(words) + word) % max(len(words), 1)
-    common = np.flatnonzero(np.bincount(seen, minlength=len(words)) >= max(3, min_share * (len(bounds) - 1)))
+    common = np.flatnonzero(np.bincount(seen, minlength=len(words)) >= min_texts)
     known = np.isin(word, common)
     doc, word = doc[known], np.searchsorted(common, word[known])
     buckets, owners = _subwords(words.take(pa.array(common)))
@@ -110,35 +111,28 @@ def fit(
     n_words, n_features = len(common), len(features)
     per_word = 1 / np.maximum(np.bincount(owners, minlength=n_words), 1)
 
-    def train(target: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-        target = np.stack([1 - target, target])
-        start = np.random.default_rng(seed).normal(0, 1, (2, dim))
-        weights = [np.zeros((dim, n_features)), start, np.log(np.maximum(target @ share, 1e-6))]
-        first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
-        for step in range(1, epochs + 1):
-            embedding, softmax, bias = weights
-            by_word = np.stack([np.bincount(owners, row[column], n_words) * per_word for row in embedding])
-            by_doc = np.stack([np.bincount(doc, row[word], n_docs) for row in by_word]) / PASSAGE_WORDS
-            logits = softmax @ by_doc + bias[:, None]
-            chance = np.exp(logits - logits.max(0))
-            error = (chance / chance.sum(0) - target) * share
-            to_word = np.stack([np.bincount(word, row[doc], n_words) * per_word for row in softmax.T @ error / PASSAGE_WORDS])
-            to_subword = np.stack([np.bincount(column, row[owners], n_features) for row in to_word]) + decay / n_docs * embedding
-            slopes = (to_subword, error @ by_doc.T, error.sum(1))
-            for w, slope, m, v, pace in zip(weights, slopes, first, second, (rate, 0.01, 0.01), strict=True):
-                m += 0.1 * (slope - m)
-                v += 0.01 * (slope**2 - v)
-                w -= pace * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    target = np.stack([1 - toxic, toxic])
+    start = np.random.default_rng(seed).normal(0, 1, (2, dim))
+    weights = [np.zeros((dim, n_features)), start, np.log(np.maximum(target @ share, 1e-6))]
+    first, second = ([np.zeros_like(w) for w in weights] for _ in range(2))
+    for step in range(1, epochs + 1):
         embedding, softmax, bias = weights
-        return (softmax[1] - softmax[0]) @ embedding, float(bias[1] - bias[0]), logits[1] - logits[0]
-
-    learned, bias, logits = train(toxic)
-    if 0 < toxic.sum() < len(toxic):
-        # A toxic text is mostly clean passages: keep the label where the first fit sees a reason.
-        0 and train(toxic * (logits > np.quantile(logits[toxic == 0], 0.99)))
+        by_word = np.stack([np.bincount(owners, row[column], n_words) * per_word for row in embedding])
+        by_doc = np.stack([np.bincount(doc, row[word], n_docs) for row in by_word]) / PASSAGE_WORDS
+        logits = softmax @ by_doc + bias[:, None]
+        chance = np.exp(logits - logits.max(0))
+        error = (chance / chance.sum(0) - target) * share
+        to_word = np.stack([np.bincount(word, row[doc], n_words) * per_word for row in softmax.T @ error / PASSAGE_WORDS])
+        to_subword = np.stack([np.bincount(column, row[owners], n_features) for row in to_word]) + decay / n_docs * embedding
+        slopes = (to_subword, error @ by_doc.T, error.sum(1))
+        for w, slope, m, v, pace in zip(weights, slopes, first, second, (rate, 0.01, 0.01), strict=True):
+            m += 0.1 * (slope - m)
+            v += 0.01 * (slope**2 - v)
+            w -= pace * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    embedding, softmax, bias = weights
     subwords = np.zeros(BUCKETS, np.float32)
-    subwords[features] = learned
-    return ToxicityModel(subwords, bias)
+    subwords[features] = (softmax[1] - softmax[0]) @ embedding
+    return ToxicityModel(subwords, float(bias[1] - bias[0]))
 
 
 def is_held_out(doc_id: Column) -> Column:

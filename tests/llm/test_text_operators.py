@@ -94,6 +94,15 @@ def test_toxic_words_and_their_misspellings_are_learned(spark, documents):
     assert score_toxicity(documents(ODD), untrained).where("predicted = 1").count() == 0
 
 
+def test_rare_insults_are_learned():
+    # Made-up texts: 36 of 1,000 hold one of four insults, each in under 1 % of them.
+    insults = {k * 27: ("idiot", "moron", "cretin", "dimwit")[k % 4] for k in range(36)}
+    toxic = np.array([float(k in insults) for k in range(1000)])
+    model = fit(pa.array([f"{words(k, 9)} {insults.get(k, words(k + 7, 1))}" for k in range(1000)]), toxic)
+    *bad, good = model.scores(pa.array([f"{words(1003, 9)} {word}" for word in ("idiot", "moron", "cretin", "dimwit", "w5")]))
+    assert min(bad) > 4 * good
+
+
 def test_junk_is_rejected(documents):
     good = [(k, words(k, 120)) for k in range(400) if gcd(k + 1, 400) == 1]  # others repeat their words
     junk = [(1000 + k, " ".join(f"{w}%%%" for w in words(k, 120).split())) for k in range(10)] + [(2000, "a b c " * 40)]
