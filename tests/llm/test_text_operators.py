@@ -117,10 +117,20 @@ def test_secrets_and_their_owners(documents):
     live, copied = "aB3dE5gH7jK9mN1pQ3sT", "Zx9Cv8Bn7Mq6We5Rt4Yu3"
     rows = [(1, f"é {live} Token = abcdefghijkl; token: short"), (2, f"see {copied}"), (3, copied), (4, "AKIA" + "X" * 14 + " 0123456789abcdef")]
     found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in find_secrets(documents(rows)).collect()}
-    assert found == {1: [("owned", 2, 22), ("assign", 23, 43)], 2: [], 3: [], 4: [("access", 0, 18), ("hex", 19, 35)]}
+    assert found == {1: [("owned", 2, 22), ("assign", 23, 43)], 2: [("owned", 4, 25)], 3: [("owned", 0, 21)], 4: [("access", 0, 18), ("hex", 19, 35)]}
     assert find_secrets(documents(ODD)).where("size(secrets) > 0").count() == 0
 
 
+def test_only_widely_spread_credentials_are_examples(documents):
+    # The credentials here are made up for the test. Ids that are multiples of 3 have one source.
+    live, example = "aB3dE5gH7jK9mN1pQ3sT", "Zx9Cv8Bn7Mq6We5Rt4Yu3"
+    rows = [(1, live), (2, f"copy {live}")] + [(3 * k, f"{k} {example}") for k in range(1, 13)]
+    found = {r["doc_id"]: [tuple(s)[4:] for s in r["secrets"]] for r in find_secrets(documents(rows)).collect()}
+    assert found == {1: [(2, 2, "live")], 2: [(2, 2, "live")]} | {3 * k: [(1, 12, "copied")] for k in range(1, 13)}
+    by_source = find_secrets(documents(rows), repository="source").where("doc_id = 3").first()["secrets"][0]
+    assert (by_source["repositories"], by_source["verdict"]) == (1, "live")
+
+
 def test_main_text(spark):
     article = "The house at the end of the road was sold to a family that came from the north of the country."
     html = (
