@@ -28,14 +28,24 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kb
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 _ARTICLE = frozenset(("article", "main"))
-_NAMED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|footer|masthead|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
-    re.I,
+_WHOLE = frozenset("html body main article".split())  # never set apart by name
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+# A whole name: words for things beside the text, with words for their place; not has-sidebar or comments-open.
+_BESIDE = (
+    r"(?:ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|complementary|cookies?|footer|masthead|menu|nav[a-z0-9]*|newsletter|"
+    r"notice|popup|promo[a-z0-9]*|related|share|sidebar|social|sponsor[a-z0-9]*|subscribe|widget)"
 )
+_PLACE = r"(?:main|site|page|left|right|top|bottom|box|bar|list|links|block|section|area|\d+)"
+_NAMED = re.compile(rf"(?:{_PLACE}[-_]+)*{_BESIDE}(?:[-_]+(?:{_BESIDE}|{_PLACE}))*", re.I)
+_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", re.I)
 GOOD, BAD, SHORT = 1, 0, None
 
 
+def _named_aside(attributes: str) -> bool:
+    """Whether a class, id or role as a whole names something beside the text."""
+    return any(_NAMED.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
+
+
 def _blocks(html: str) -> list[tuple[str, int, bool, bool]]:
     """(text, characters in links, in an article, set apart from it) of each block, in page order."""
     blocks, parts, stack = [], [], []
@@ -73,30 +83,44 @@ def _blocks(html: str) -> list[tuple[str, int, bool, bool]]:
                         if last == name:
                             break
             elif name not in _VOID and not attributes.endswith("/"):
-                kinds = (name in _ASIDE or name == "header" and not article or bool(_NAMED.search(attributes)), name in _ARTICLE, name == "a")
+                kinds = (name in _ASIDE or name == "header" and not article or name not in _WHOLE and _named_aside(attributes), name in _ARTICLE, name == "a")
                 apart, article, links = apart + kinds[0], article + kinds[1], links + kinds[2]
                 stack.append((name, *kinds))
     close()
     return blocks
 
 
-def _first_look(text: str, linked: int, article: bool, apart: bool) -> int | None:
-    """Decide a block by its place, link density, length and density of stop words."""
+def _density(text: str) -> float:
+    """Share of stop words."""
     words = text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+
+
+def _has_stop_words(html: str, blocks: list[tuple[str, int, bool, bool]]) -> bool:
+    """Whether the page's language, as named or else as its long blocks show, is one of the stop words'."""
+    named = _LANGUAGE.search(html)
+    if named:
+        return named[1].lower() in ("en", "de", "fr", "es")
+    return any(len(text) >= 70 and not apart and _density(text) >= 0.1 for text, _, _, apart in blocks)
+
+
+def _first_look(text: str, linked: int, article: bool, apart: bool, stop_words: bool) -> int | None:
+    """Decide a block by its place, link density, length and, where the language has them, density of stop words."""
     if apart or linked > 0.5 * len(text):
         return BAD
     if len(text) < 70:
         return SHORT
-    density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if article:
         return GOOD
+    density = _density(text) if stop_words else 0.1
     return GOOD if density >= 0.1 and linked <= 0.2 * len(text) else BAD if density < 0.05 else SHORT
 
 
 def main_text(html: str) -> str:
     """The page's main text, its blocks separated by an empty line."""
     blocks = _blocks(html)
-    labels = [_first_look(*block) for block in blocks]
+    stop_words = _has_stop_words(html, blocks)
+    labels = [_first_look(*block, stop_words) for block in blocks]
     decided = [k for k, label in enumerate(labels) if label is not None and not blocks[k][3]]
     before, kept = -1, []
     for k, (text, _, article, _) in enumerate(blocks):

@@ -9,7 +9,7 @@ import pyarrow as pa
 from dockcast.llm.contamination import find_benchmark_passages
 from dockcast.llm.lines import drop_repeated_lines
 from dockcast.llm.packing import pack, plan_sequences
-from dockcast.llm.pages import extract_main_text
+from dockcast.llm.pages import extract_main_text, main_text
 from dockcast.llm.pieces import PieceCounter, count_pieces
 from dockcast.llm.quality import judge_quality
 from dockcast.llm.replies import link_replies
@@ -142,6 +142,20 @@ def test_main_text(spark):
     assert found[1] == f"A & B\n\n{article} More." and found[2] == "" and found[4] == ""
 
 
+def test_pages_whose_layout_names_a_sidebar_keep_their_text():
+    text = "The house at the end of the road was sold to a family that came from the north of the country."
+    aside = f'<div class="left sidebar-left">{text}</div><div id="comments">{text}</div>'
+    for page in ('<body class="single has-sidebar"><p>{}</p>{}', '<body class="sidebar"><p>{}</p>{}', '<div class="with-nav comments-open"><p>{}</p></div>{}'):
+        assert main_text(page.format(text, aside)) == text
+
+
+def test_languages_without_stop_words_keep_their_text():
+    text = "Talo tien päässä myytiin perheelle, joka muutti sinne maan pohjoisosasta viime vuoden keväällä."
+    links = "<p>" + "<a href=x>Uutiset ja urheilu</a> " * 6 + "</p>"
+    assert main_text(f"<body><div>{text}</div>{links}") == text
+    assert main_text(f'<html lang="fi"><body><div>{text}</div>{links}') == text
+
+
 def test_quotes_become_links(spark):
     # Invented messages.
     rows = [
