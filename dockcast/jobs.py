@@ -516,15 +516,24 @@ def station_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def _landing(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder and file name to stream a table from: its own folder of part files, or the single file beside others."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return f"{data_dir}/{table}.parquet", None
+    return data_dir, f"{table}.parquet"
+
+
 def stream_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the snapshot ingest stream over the landed pages until it has
     caught up, and return what it ingested."""
     from dockcast.streaming.ingest import read_ingested, stream_snapshots as start
 
     out = fresh_dir(spark, "stream_snapshots")
+    landing, file_glob = _landing(spark, data_dir, "feed_pages")
     query = start(
-        spark, data_dir, _accepted(spark, data_dir), out, largest_id(_t(spark, data_dir, "snapshots")),
-        trigger={"availableNow": True}, file_glob="feed_pages.parquet",
+        spark, landing, _accepted(spark, data_dir), out, largest_id(_t(spark, data_dir, "snapshots")),
+        trigger={"availableNow": True}, file_glob=file_glob,
     )
     query.awaitTermination()
     return read_ingested(spark, out, SNAPSHOTS)
@@ -534,9 +543,10 @@ def stream_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     from dockcast.streaming.ingest import read_ingested, stream_weather as start
 
     out = fresh_dir(spark, "stream_weather")
+    landing, file_glob = _landing(spark, data_dir, "weather_pages")
     query = start(
-        spark, data_dir, out, largest_id(_t(spark, data_dir, "weather_obs")),
-        trigger={"availableNow": True}, file_glob="weather_pages.parquet",
+        spark, landing, out, largest_id(_t(spark, data_dir, "weather_obs")),
+        trigger={"availableNow": True}, file_glob=file_glob,
     )
     query.awaitTermination()
     return read_ingested(spark, out, WEATHER_OBS)
@@ -552,8 +562,9 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
         return _t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), _t(spark, data_dir, "forecast_log")
 
     out = fresh_dir(spark, "stream_forecasts")
+    landing, file_glob = _landing(spark, data_dir, "snapshots")
     query = start(
-        spark, data_dir, history, out, trigger={"availableNow": True}, file_glob="snapshots.parquet",
+        spark, landing, history, out, trigger={"availableNow": True}, file_glob=file_glob,
         params=FORECAST_PARAMS,
     )
     query.awaitTermination()

@@ -104,3 +104,14 @@ def test_forecast_stream_runs_once_per_batch_at_its_newest_reading(spark, sf0001
 
     compared = {r.time for r in read_back(spark, f"{out}/now_all", COMBINED).select("time").distinct().collect()}
     assert compared <= {(t + timedelta(minutes=1)).replace(second=0) for t in newest}
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from dockcast import jobs
+
+    for table in ("feed_pages", "weather_pages", "stations", "snapshots", "weather_obs"):
+        read_table(spark, sf0001, table).repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for stream in (jobs.stream_snapshots, jobs.stream_weather):
+        expected = _without_ids(stream(spark, sf0001))
+        assert expected and _without_ids(stream(spark, str(tmp_path))) == expected
+    assert jobs._landing(spark, str(tmp_path), "snapshots") == (str(tmp_path / "snapshots.parquet"), None)
