@@ -56,7 +56,7 @@ def _word_hashes(data: np.ndarray, doc_starts: np.ndarray) -> tuple[np.ndarray,
     return mix(np.add.reduceat(_VALUE[data] * weights[place], starts - offset)), starts
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes, start of each text and end of the last) in bounded pieces."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
@@ -65,7 +65,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     begin = 0
     while begin < len(texts):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + CHUNK_BYTES, "right")) - 1)
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + max_bytes, "right")) - 1)
         yield begin, data[offsets[begin]: offsets[end]], offsets[begin: end + 1] - offsets[begin]
         begin = end
 
