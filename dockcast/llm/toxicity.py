@@ -6,47 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.columns import without
-from dockcast.llm.shingles import mix
+from dockcast.llm.samples import labelled_sample
+from dockcast.llm.subwords import grams_of, slices, words_of
 
 BUCKETS = 1 << 19
 GRAMS = (3, 4, 5)
 PASSAGE_WORDS = 10
-_PUNCTUATION = ".,;:!?\"'()[]{}<>*_-"
-_MULTIPLIERS = mix(np.arange(1, max(GRAMS) + 1, dtype=np.uint64)) | np.uint64(1)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct lower-cased words, the word at each place, and each text's bounds in the places."""
-    words = pc.ascii_split_whitespace(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")))
-    bounds = np.zeros(len(texts) + 1, np.int64)
-    np.cumsum(pc.list_value_length(words).to_numpy(), out=bounds[1:])
-    coded = words.flatten().dictionary_encode()
-    bare = pc.utf8_trim(coded.dictionary, characters=_PUNCTUATION).dictionary_encode()
-    return bare.dictionary, bare.indices.to_numpy()[coded.indices.to_numpy()], bounds
-
-
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each word's character n-grams, with marks at its ends, and the word of each."""
-    marked = "".join([f"<{word}>" for word in words.to_pylist()])
-    letters = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    sizes = pc.utf8_length(words).to_numpy().astype(np.int64) + 2
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    word = np.repeat(np.arange(len(sizes)), sizes)
-    buckets, owners = [], []
-    for n in GRAMS:
-        if len(letters) >= n:
-            whole = np.flatnonzero(np.arange(len(letters) - n + 1) + n <= ends[: len(letters) - n + 1])
-            gram = sum(letters[whole + k] * _MULTIPLIERS[k] for k in range(n))
-            buckets.append(mix(gram + np.uint64(n)) % np.uint64(BUCKETS))
-            owners.append(word[whole])
-    if not buckets:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
 def _passages(place: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,32 +42,55 @@ def _mean(values: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """``subwords`` holds each bucket's embedding projected on the toxic class."""
+    """``subwords`` holds each bucket's embedding projected on the toxic class.
+
+    ``verdict`` weighs 1, the worst passage of a text and the logarithm of its number of
+    passages, since the worst of many harmless passages looks worse than the only one.
+    """
 
     subwords: np.ndarray
     bias: float
+    verdict: np.ndarray | None = None
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        words, place, bounds = _words(texts)
-        buckets, owners = _subwords(words)
+    def _evidence(self, texts: pa.Array) -> np.ndarray:
+        words, place, bounds = words_of(texts)
+        buckets, owners = grams_of(words, GRAMS, BUCKETS)
         word_scores = _mean(self.subwords[buckets], owners, len(words))
         text, table, counts = _passages(place, bounds)
         logits = np.where(counts, np.append(word_scores, 0)[table], 0).sum(1) / PASSAGE_WORDS + self.bias
-        worst = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(bounds) - 1))) if len(text) else logits
-        return 1 / (1 + np.exp(-np.clip(worst, -500, 500)))
+        worst = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts))))
+        return np.column_stack([np.ones(len(texts)), np.clip(worst, -20, 20), np.log(np.bincount(text))])
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.empty((0, 3)), *map(self._evidence, slices(texts))])
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        if self.verdict is None:
+            return np.zeros(len(texts))
+        return 1 / (1 + np.exp(-self.evidence(texts) @ self.verdict))
+
+
+def _logistic(rows: np.ndarray, target: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Logistic regression on a few columns, by Newton steps with a unit penalty on squares."""
+    weights = np.zeros(rows.shape[1])
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-rows @ weights))
+        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.eye(len(weights))
+        weights += np.linalg.solve(curve, rows.T @ (target - chance) - weights)
+    return weights
 
 
 def fit(
-    texts: pa.Array, toxic: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_texts: int = 3, decay: float = 0.025, seed: int = 7
+    texts: pa.Array, labels: np.ndarray, dim: int = 4, epochs: int = 40, rate: float = 0.3, min_texts: int = 3, decay: float = 0.025, seed: int = 7
 ) -> ToxicityModel:
     """Train subword embeddings and softmax together (full-batch Adam).
 
     Words in fewer than ``min_texts`` training texts count in the averages but teach nothing. The
     limit does not grow with the sample, as each insult may be rare; weight decay holds rare words back.
     """
-    words, place, bounds = _words(texts)
+    words, place, bounds = words_of(texts)
     text, table, counts = _passages(place, bounds)
-    toxic, n_docs = toxic[text], len(text)
+    toxic, n_docs = labels[text], len(text)
     share = 1 / np.bincount(text)[text]  # long texts teach no more than short ones
     share /= share.sum()
     doc, word = np.nonzero(counts)[0], table[counts]
@@ -106,7 +98,7 @@ def fit(
     common = np.flatnonzero(np.bincount(seen, minlength=len(words)) >= min_texts)
     known = np.isin(word, common)
     doc, word = doc[known], np.searchsorted(common, word[known])
-    buckets, owners = _subwords(words.take(pa.array(common)))
+    buckets, owners = grams_of(words.take(pa.array(common)), GRAMS, BUCKETS)
     features, column = np.unique(buckets, return_inverse=True)
     n_words, n_features = len(common), len(features)
     per_word = 1 / np.maximum(np.bincount(owners, minlength=n_words), 1)
@@ -132,7 +124,9 @@ def fit(
     embedding, softmax, bias = weights
     subwords = np.zeros(BUCKETS, np.float32)
     subwords[features] = (softmax[1] - softmax[0]) @ embedding
-    return ToxicityModel(subwords, float(bias[1] - bias[0]))
+    model = ToxicityModel(subwords, float(bias[1] - bias[0]))
+    model.verdict = _logistic(model.evidence(texts), labels)
+    return model
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -140,31 +134,24 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled documents outside the held-out third, chosen by a hash of their ids.
 
-    The bound keeps the sample within the driver's memory. Rows without an id or a
-    label teach nothing; without any labelled text the model scores 0.
+    Longer texts than ``max_chars`` characters don't teach; both bounds keep the sample
+    within the driver's memory. Rows without an id, text or label teach nothing; without
+    any labelled text the model scores 0.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("double").alias("toxic")).dropna()
-    sample = (
-        docs.select("doc_id", "text")
-        .join(known, "doc_id")
-        .where(~is_held_out(F.col("doc_id")))
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .limit(max_texts)
-        .select("text", "toxic")
-        .toArrow()
-    )
+    known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("double").alias("label"))
+    sample = labelled_sample(docs, known, max_texts, max_chars)
     if not len(sample):
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), -500.0)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
+    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) for every whole text.
 
-    A text scores as its worst passage does. Null and empty texts score as text
+    A text is judged by its worst passage, less strictly the more passages it has. Null and empty texts score as text
     without any known word; columns named score or predicted are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
