@@ -21,7 +21,7 @@ from dockcast.llm.scratch import materialize
 from dockcast.llm.shingles import text_chunks
 
 ONE = 1_000_000_000
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 24
 BLOCK_SOURCES = 16
 BLOCK_TERMS = 1 << 14
 GROUP = ["lang", "source"]
@@ -33,7 +33,7 @@ _LETTER[ord("a"): ord("z") + 1] = _LETTER[ord("A"): ord("Z") + 1] = np.arange(or
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term per group, summed over pieces of a few megabytes."""
+    """Occurrences and documents of each term per group, summed over pieces of bounded size."""
     for batch in batches:
         lang, source = (batch.column(k).dictionary_encode() for k in (0, 1))
         group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
@@ -62,7 +62,8 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     """One row per language and term in enough documents: its count ``n`` and its counts by source."""
     rows = docs.mapInArrow(_term_counts, "lang string, source string, term string, n long, docs long")
-    by_source = rows.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt out by term, so that both sums need one shuffle; the tasks have added up most already.
+    by_source = rows.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     by_term = by_source.groupBy("lang", "term").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("sources")
     )

@@ -128,14 +128,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train_language(docs: DataFrame, max_texts: int = 2000, max_chars: int = 10_000) -> LanguageModel:
-    """Fit on at most ``max_texts`` documents outside the held-out fifth, as many of each language as there are.
+def train_language(docs: DataFrame, max_texts: int = 10_000, per_label: int = 500, max_chars: int = 10_000) -> LanguageModel:
+    """Fit on at most ``per_label`` documents of each language, and ``max_texts`` in all, outside the held-out fifth.
 
-    Longer texts than ``max_chars`` characters don't teach; both bounds keep the sample
+    Longer texts than ``max_chars`` characters don't teach; the bounds keep the sample
     within the driver's memory. Rows without an id, text or language teach nothing.
     """
     known = docs.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(docs, known, max_texts, max_chars, even=True)
+    sample = labelled_sample(docs, known, max_texts, max_chars, per_label)
     if not len(sample):
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32))
     return fit(sample["text"].combine_chunks(), sample["label"].to_pylist())

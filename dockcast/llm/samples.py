@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_chars: int, even: bool = False) -> pa.Table:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_chars: int, per_label: int | None = None) -> pa.Table:
     """Fetch the texts of at most ``max_texts`` labelled documents, those with the smallest id hashes.
 
     ``labels`` holds ``doc_id`` and ``label`` of the documents that may be learned from.
-    With ``even``, every label has as many texts as another until it has no more. Only
-    texts of up to ``max_chars`` characters teach, so that the sample fits in the driver's
+    With ``per_label``, no label has more texts than that (1,000 at most), and labels
+    take turns. Only texts of up to ``max_chars`` characters teach, so that the sample fits in the driver's
     memory. Ids are chosen first, without their texts, and only the chosen texts are
     moved. Of rows that repeat an id, one counts.
     """
     short = docs.where(F.length("text") <= max_chars)
     known = labels.dropna().join(short.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     place = [F.xxhash64("doc_id"), "doc_id"]
-    if even:
+    if per_label:
         turn = F.row_number().over(Window.partitionBy("label").orderBy(*place))
-        known = known.withColumn("turn", turn).where(F.col("turn") <= max_texts)
+        known = known.withColumn("turn", turn).where(F.col("turn") <= min(per_label, 1000))
         place = ["turn", "label"]
     chosen = known.orderBy(*place).limit(max_texts).select("doc_id", "label")
     texts = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
