@@ -59,7 +59,7 @@ from dockcast.plans.inputs import horizon_inputs as build_inputs
 from dockcast.schemas import COMBINED, FORECASTS, SCORES, SNAPSHOTS, WEATHER_OBS
 from dockcast.session import fresh_dir, warehouse_dir
 from dockcast.sources import feed
-from dockcast.sources.tables import DAY, append_table, read_back, read_table, replace_partitions, with_day
+from dockcast.sources.tables import DAY, append_table, read_back, read_table, replace_partitions, table_path, with_day
 
 FORECAST_PARAMS = ForecastParams(trees=TreeParams())
 # Comparison backfill: every ten minutes over the two days of logged forecasts.
@@ -335,10 +335,8 @@ FITTED_KEPT = 8
 
 def _table_state(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Changes whenever a file of the table is added, removed or rewritten."""
-    files = spark.read.parquet(f"{data_dir}/{name}.parquet").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
-    return tuple(files.distinct().agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    return tuple(listed.select("path", "modificationTime", "length").agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first())
 
 
 def _fitted_runs(
@@ -363,6 +361,10 @@ def _fitted_runs(
         )
         try:
             publish_runs(batch, dataset_dir(spark, data_dir))
+            for other in _FITTED:
+                if other[:2] == key[:2] and other != key:  # these runs' tables now hold other forecasts
+                    for run in batch.runs:
+                        _FITTED[other].pop(run, None)
             known.update(summarize(batch))
         finally:
             batch.release()
@@ -396,18 +398,18 @@ def forecast_2h(
     return _forecast_one(spark, data_dir, 120, as_of, seed)
 
 
-def _publish_combined(spark: SparkSession, data_dir: str, as_ofs: list[datetime]) -> DataFrame:
-    _fitted_runs(spark, data_dir, as_ofs)
+def _publish_combined(spark: SparkSession, data_dir: str, as_ofs: list[datetime], seed: int | None = None) -> DataFrame:
+    _fitted_runs(spark, data_dir, as_ofs, seed=seed)
     out = dataset_dir(spark, data_dir)
-    combined = combine_published(
-        spark, out, _t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), as_ofs
-    )
+    combined = combine_published(spark, out, _accepted(spark, data_dir), as_ofs)
     replace_partitions(combined, f"{out}/predict_all", COMBINED, ["time"])
     return read_back(spark, f"{out}/predict_all", COMBINED)
 
 
-def predict_all(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    published = _publish_combined(spark, data_dir, [as_of])
+def predict_all(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int | None = None
+) -> DataFrame:
+    published = _publish_combined(spark, data_dir, [as_of], seed)
     return published.where(F.col("time") == ts_literal(cut_minute_py(as_of)))
 
 
@@ -421,8 +423,10 @@ def forecast_replay(spark: SparkSession, data_dir: str, as_ofs: list[datetime] |
     return published.join(F.broadcast(by_stamp), "time", "inner").select(*COMBINED.fieldNames(), "as_of")
 
 
-def forecast_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    _fitted_runs(spark, data_dir, [as_of])
+def forecast_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, seed: int | None = None
+) -> DataFrame:
+    _fitted_runs(spark, data_dir, [as_of], seed=seed)
     stamp = ts_literal(cut_minute_py(as_of))
     return read_back(spark, f"{dataset_dir(spark, data_dir)}/grade", SCORES).where(F.col("time") == stamp)
 
@@ -454,9 +458,11 @@ def early_stopping(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     return spark.createDataFrame(rows, "horizon string, round int, held_out_loss double, is_best boolean, best_round int")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 15) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 15, seed: int | None = None
+) -> DataFrame:
     rows = []
-    for _, r in sorted(_fitted_runs(spark, data_dir, [as_of]).items(), key=lambda kv: kv[0][1]):
+    for _, r in sorted(_fitted_runs(spark, data_dir, [as_of], seed=seed).items(), key=lambda kv: kv[0][1]):
         ranked = sorted(r.importances, key=lambda p: (-p[1], p[0]))[:k]
         rows += [(r.horizon, i + 1, name, value) for i, (name, value) in enumerate(ranked)]
     return spark.createDataFrame(rows, "horizon string, rank int, feature string, importance double")

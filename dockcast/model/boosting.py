@@ -3,14 +3,15 @@
 MLlib's own validation stop has no patience: it ends at the first round that
 does not improve.  Here the held-out loss curve of a fitted model
 (``evaluateEachIteration``) is scanned with the patience rule, and the model is
-refitted at the best round.  With all rows and all features per tree a refit
-reproduces the prefix of a longer fit exactly, so the round budget can grow in
-stages without changing the result:
+cut back to its first trees, up to the best round.  With all rows and all
+features per tree a shorter fit is the prefix of a longer one, so the round
+budget can grow in stages without changing the result:
 
 * a short first stage (10 rounds);
 * if the curve has already turned (its best round is not the last), exactly
   best + patience rounds, the fewest that can confirm the stop;
-* if it is still improving at the end of a stage, the full budget.
+* if it is still improving at the end of the first stage, three times the
+  patience, and after that the full budget.
 
 A fit whose training loss reaches zero is settled at once, since every later
 tree fits zero residuals and changes nothing.
@@ -18,8 +19,10 @@ tree fits zero residuals and changes nothing.
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass, field
 
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -91,6 +94,22 @@ def _converged(model: GBTRegressionModel, train: DataFrame) -> bool:
     return float(model.evaluateEachIteration(train, "squared")[-1]) == 0.0
 
 
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after its first ``rounds`` rounds."""
+    if rounds >= model.getNumTrees:
+        return model
+    fitted = model._java_obj
+    context = SparkContext._active_spark_context
+    ml = context._jvm.org.apache.spark.ml.regression
+    trees = context._gateway.new_array(ml.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for kept, found in ((trees, fitted.trees()), (weights, fitted.treeWeights())):
+        for n in range(rounds):
+            kept[n] = found[n]
+    shorter = ml.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
+    return GBTRegressionModel(shorter).setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def fit_with_early_stopping(train: DataFrame, held_out: DataFrame, params: TreeParams = TreeParams()) -> BoostedModel:
     """Fit on ``train`` (columns fv, label), choosing the round on ``held_out``.
 
@@ -104,13 +123,12 @@ def fit_with_early_stopping(train: DataFrame, held_out: DataFrame, params: TreeP
     rounds = min(params.first_stage, params.max_rounds)
     while True:
         model = _regressor(params, rounds).fit(train)
-        losses = list(model.evaluateEachIteration(held_out, "squared"))
+        losses = array("f", model.evaluateEachIteration(held_out, "squared")).tolist()
         best, stopped = best_round(losses, params.patience)
         if stopped or rounds >= params.max_rounds or _converged(model, train):
             break
-        turned = best < rounds
-        rounds = min(params.max_rounds, best + params.patience if turned else params.max_rounds)
-    fitted = rounds
-    if best < rounds:
-        model = _regressor(params, best).fit(train)
-    return BoostedModel(model, best, fitted, losses)
+        if best < rounds:
+            rounds = min(params.max_rounds, best + params.patience)
+        else:
+            rounds = params.max_rounds if rounds >= 3 * params.patience else min(params.max_rounds, 3 * params.patience)
+    return BoostedModel(first_trees(model, best), best, rounds, losses)

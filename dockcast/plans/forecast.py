@@ -15,13 +15,16 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.functions import metrics
 from dockcast.functions.codes import round_forecast
+from dockcast.functions.time import cut_to_minute as cut_minute
 from dockcast.functions.time import ts_literal
 from dockcast.horizons import H120, HORIZONS, Horizon, cut_to_minute
 from dockcast.model.boosting import BoostedModel, TreeParams, as_vectors, fit_with_early_stopping
@@ -30,7 +33,7 @@ from dockcast.model.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT, with_split
 from dockcast.operators.features import attach_features, feature_names, scoring_frame, training_frame
 from dockcast.operators.joins import HORIZON_COLUMNS, attach_coordinates
 from dockcast.plans.inputs import GROUP, HorizonInputs, horizon_inputs
-from dockcast.schemas import COMBINED, FORECASTS, SCORES
+from dockcast.schemas import COMBINED, FORECASTS, NEWEST, SCORES
 from dockcast.sources.tables import read_back, replace_partitions
 
 
@@ -44,8 +47,10 @@ class ForecastParams:
     # throughput (measured on 8 cores: 18 jobs/s with one chain, about 70-110
     # with eight, 108 with sixteen, 146 with twenty-four).
     parallel_fits: int = 16
-    # Training rows per partition handed to the tree learner.
-    rows_per_partition: int = 20000
+    # Partitions of the training rows, which are dealt out by station: a fixed number, so
+    # that a model doesn't depend on how many rows there are or how they were stored.
+    # Raise it once a partition no longer fits in a task (about a million stations).
+    training_partitions: int = 4
 
 
 @dataclass
@@ -80,11 +85,8 @@ def model_rows(attached: DataFrame, seed: int, test_percent: int) -> DataFrame:
 def _fit_one(rows: DataFrame, horizon: Horizon, as_of: datetime, n_slots: int, params: ForecastParams) -> HorizonRun:
     mine = rows.where((F.col("as_of") == ts_literal(as_of)) & (F.col("horizon_min") == horizon.step_min)).drop(*GROUP)
     stats = fit_minmax(mine.where(~F.col("is_test")))
-    n_rows = mine.count()
-    partitions = max(1, -(-n_rows // params.rows_per_partition))
-    scaled = as_vectors(
-        mine.withColumn("scaled", scale(F.col("features"), stats)).coalesce(partitions), "scaled"
-    )
+    dealt = mine.repartition(params.training_partitions, "station_id").sortWithinPartitions("station_id")
+    scaled = as_vectors(dealt.withColumn("scaled", scale(F.col("features"), stats)), "scaled")
     boosted = fit_with_early_stopping(scaled.where(~F.col("is_test")), scaled.where(F.col("is_test")), params.trees)
     stamp = ts_literal(cut_to_minute(as_of))
     predictions = boosted.model.setPredictionCol("prediction").transform(scaled).select(
@@ -199,32 +201,32 @@ def summarize(batch: ForecastBatch) -> dict[tuple[datetime, int], RunSummary]:
 
 
 def publish_runs(batch: ForecastBatch, out_dir: str) -> None:
-    """Write each run's forecasts (``predict_<horizon>``) and its score row
-    (``grade``), replacing rows an earlier attempt of the same run wrote."""
-    for run in batch.runs.values():
-        replace_partitions(run.forecasts, f"{out_dir}/predict_{run.horizon.name}", FORECASTS, ["time"])
-        replace_partitions(run.scores, f"{out_dir}/grade", SCORES, ["horizon", "time"])
+    """Write all runs' forecasts (``predict_<horizon>``), the newest counts they started
+    from (``newest``) and their score rows (``grade``), one write per table, replacing
+    rows an earlier attempt of the same run wrote."""
+    runs = list(batch.runs.values())
+    for horizon in {run.horizon for run in runs}:
+        forecasts = reduce(DataFrame.unionByName, [run.forecasts for run in runs if run.horizon == horizon])
+        replace_partitions(forecasts, f"{out_dir}/predict_{horizon.name}", FORECASTS, ["time"])
+    newest = batch.rows.where(F.col("horizon_min") == H120.step_min).select(
+        "station_id", F.col("label").alias("now"), cut_minute("as_of").alias("time")
+    )
+    replace_partitions(newest, f"{out_dir}/newest", NEWEST, ["time"])
+    replace_partitions(reduce(DataFrame.unionByName, [run.scores for run in runs]), f"{out_dir}/grade", SCORES, ["horizon", "time"])
 
 
-def combine_published(
-    spark: SparkSession, out_dir: str, snapshots: DataFrame, accepted: DataFrame, as_ofs: list[datetime]
-) -> DataFrame:
+def combine_published(spark: SparkSession, out_dir: str, accepted: DataFrame, as_ofs: list[datetime]) -> DataFrame:
     """predict_all rows: per station and run time, the current count (newest
     element of its two-hour history, 0 for a gap), the three published
     forecasts of that run and coordinates.  Only stations forecast at all three
     horizons have a row."""
-    stamps = [cut_to_minute(a) for a in as_ofs]
-    runs = spark.createDataFrame(
-        list(zip(as_ofs, stamps)), "as_of timestamp_ntz, time timestamp_ntz"
-    )
-    two_hour = horizon_inputs(snapshots, accepted, as_ofs, (H120,)).histories.select(
-        "as_of", "station_id", F.element_at("history", -1).cast("int").alias("now")
-    )
-    joined = two_hour.join(F.broadcast(runs), "as_of", "inner")  # one row per run time
+    stamps = [ts_literal(cut_to_minute(a)) for a in as_ofs]
+
+    def published(table: str, schema: StructType) -> DataFrame:
+        return read_back(spark, f"{out_dir}/{table}", schema).where(F.col("time").isin(stamps))
+
+    joined = published("newest", NEWEST)
     for h in HORIZONS:
-        published = read_back(spark, f"{out_dir}/predict_{h.name}", FORECASTS).where(
-            F.col("time").isin([ts_literal(s) for s in stamps])
-        )
-        side = published.select("station_id", "time", F.col("result").alias(HORIZON_COLUMNS[h.step_min]))
+        side = published(f"predict_{h.name}", FORECASTS).withColumnRenamed("result", HORIZON_COLUMNS[h.step_min])
         joined = joined.join(side, ["station_id", "time"], "inner")
     return attach_coordinates(joined, accepted).select(*COMBINED.fieldNames())

@@ -84,6 +84,13 @@ FORECASTS = _schema(
     ("time", TimestampNTZType()),
 )
 
+# The count each station had when a run forecast it.
+NEWEST = _schema(
+    ("station_id", StringType()),
+    ("now", IntegerType()),
+    ("time", TimestampNTZType()),
+)
+
 # Current count beside the three horizons; shared by predict_all and now_all.
 COMBINED = _schema(
     ("station_id", StringType()),

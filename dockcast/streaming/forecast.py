@@ -37,7 +37,7 @@ def forecast_batch(
             publish_runs(fitted, out_dir)
         finally:
             fitted.release()
-        combined = combine_published(spark, out_dir, snapshots, accepted, [newest])
+        combined = combine_published(spark, out_dir, accepted, [newest])
         replace_partitions(combined, f"{out_dir}/predict_all", COMBINED, ["time"])
         replace_partitions(compare_at(snapshots, forecast_log, accepted, newest), f"{out_dir}/now_all", COMBINED, ["time"])
 
