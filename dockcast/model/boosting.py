@@ -10,7 +10,7 @@ budget can grow in stages without changing the result:
 * a short first stage (10 rounds);
 * if the curve has already turned (its best round is not the last), exactly
   best + patience rounds, the fewest that can confirm the stop;
-* if it is still improving at the end of the first stage, three times the
+* if it is still improving at the end of the first stage, twice the
   patience, and after that the full budget.
 
 A fit whose training loss reaches zero is settled at once, since every later
@@ -130,5 +130,5 @@ def fit_with_early_stopping(train: DataFrame, held_out: DataFrame, params: TreeP
         if best < rounds:
             rounds = min(params.max_rounds, best + params.patience)
         else:
-            rounds = params.max_rounds if rounds >= 3 * params.patience else min(params.max_rounds, 3 * params.patience)
+            rounds = params.max_rounds if rounds >= 2 * params.patience else min(params.max_rounds, 2 * params.patience)
     return BoostedModel(first_trees(model, best), best, rounds, losses)

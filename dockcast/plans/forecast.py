@@ -49,8 +49,9 @@ class ForecastParams:
     parallel_fits: int = 16
     # Partitions of the training rows, which are dealt out by station: a fixed number, so
     # that a model doesn't depend on how many rows there are or how they were stored.
-    # Raise it once a partition no longer fits in a task (about a million stations).
-    training_partitions: int = 4
+    # There is one row per station, however long the history: a city fits in one task,
+    # and a network of more than 100,000 stations needs more.
+    training_partitions: int = 1
 
 
 @dataclass
