@@ -31,6 +31,12 @@ def cut_to_minute(ts: Column | str) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds_with_fraction(ts))
 
 
+def cut_to_hour(ts: Column | str) -> Column:
+    """Drop minutes, seconds and fractions: 02:30:45.9 -> 02:00:00."""
+    ts = _col(ts)
+    return cut_to_minute(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts))
+
+
 def cut_to_second(ts: Column | str) -> Column:
     """Drop the fraction of a second: 00:00:00.9 -> 00:00:00."""
     ts = _col(ts)

@@ -42,7 +42,7 @@ from dockcast.operators.ids import assign_ids as number_rows
 from dockcast.operators.ids import largest_id
 from dockcast.operators.joins import combine_horizons as combine, flag_known, keep_known
 from dockcast.operators.slots import dedup_slots as dedup, slot_axis as axis_of, with_slot
-from dockcast.plans import compare
+from dockcast.plans import compare, turnover
 from dockcast.plans.forecast import (
     ForecastParams,
     RunSummary,
@@ -519,6 +519,25 @@ def station_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.station_errors(_backfill_rows(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.forecast_skill(_t(spark, data_dir, "snapshots"), _t(spark, data_dir, "forecast_log"))
+
+
+# ------------------------------------------------------------- station use
+
+
+def hourly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.hourly_turnover(_t(spark, data_dir, "snapshots"))
+
+
+def weather_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.weather_turnover(_t(spark, data_dir, "snapshots"), _t(spark, data_dir, "weather_obs"))
+
+
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return turnover.stockout_spells(_t(spark, data_dir, "snapshots"))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -151,3 +151,51 @@ def station_errors(comparisons: DataFrame) -> DataFrame:
         metrics.mae(now, forecast).alias("mae"),
         metrics.bias(now, forecast).alias("bias"),
     )
+
+
+STALE_AFTER_MIN = 10
+
+
+def counts_at(snapshots: DataFrame, moments: DataFrame) -> DataFrame:
+    """Add ``count``: the station's latest reading of the ten minutes up to each ``at``, both ends included.
+
+    ``moments`` holds distinct (station_id, at). A moment without such a reading has no row;
+    of readings with equal dates the lowest id counts. Time is cut into blocks of ten minutes,
+    and a reading can matter to its own block and the next, which makes an equi-join.
+    """
+    epoch = datetime(2000, 1, 1)
+
+    def block(ts: str) -> Column:
+        return F.floor(_micros_since(epoch, F.col(ts)) / (STALE_AFTER_MIN * 60_000_000))
+
+    readings = snapshots.select("station_id", "date", "id", F.col("parking_bike_tot_cnt").alias("count"))
+    placed = readings.select("*", F.explode(F.array(block("date"), block("date") + 1)).alias("block"))
+    oldest = F.col("at") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(STALE_AFTER_MIN))
+    near = moments.withColumn("block", block("at")).join(placed, ["station_id", "block"]).where(F.col("date").between(oldest, F.col("at")))
+    latest = F.max(F.struct("date", (-F.col("id")).alias("id"), "count"))
+    return near.groupBy("station_id", "at").agg(latest.alias("latest")).select("station_id", "at", "latest.count")
+
+
+def forecast_skill(snapshots: DataFrame, forecast_log: DataFrame) -> DataFrame:
+    """Whether forecasts beat assuming that nothing changes, per horizon and hour of day.
+
+    ``skill`` is 1 for perfect forecasts, 0 for ones as good as the count at the time of
+    issue, and null where that count was never wrong. Forecasts without a reading within
+    ten minutes of either moment are left out.
+    """
+    first, last = forecast_log.agg(F.min("time"), F.max("time") + F.expr("INTERVAL 1 DAY")).first()
+    if first is not None:
+        snapshots = between(snapshots, "date", first - timedelta(minutes=STALE_AFTER_MIN), last)
+    due = F.col("time") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_min"))
+    log = forecast_log.withColumn("due", due)
+    moments = log.select("station_id", F.explode(F.array("time", "due")).alias("at")).distinct()
+    counts = counts_at(snapshots, moments).where("count IS NOT NULL")
+    pairs = log.join(counts.select("station_id", F.col("at").alias("time"), F.col("count").alias("naive")), ["station_id", "time"]).join(
+        counts.select("station_id", F.col("at").alias("due"), F.col("count").alias("actual")), ["station_id", "due"]
+    )
+    errors = pairs.groupBy("horizon_min", F.hour("time").alias("hour_of_day")).agg(
+        F.count("*").alias("pairs"),
+        metrics.mae(F.col("actual").cast("double"), F.col("result").cast("double")).alias("forecast_mae"),
+        metrics.mae(F.col("actual").cast("double"), F.col("naive").cast("double")).alias("naive_mae"),
+    )
+    return errors.withColumn("skill", F.lit(1.0) - F.try_divide("forecast_mae", "naive_mae"))
