@@ -181,7 +181,7 @@ def compare_sources(docs: DataFrame, min_docs: int = 3, top: int = 200) -> DataF
     """
     docs = docs.select(*[F.coalesce(name, F.lit("")).alias(name) for name in (*GROUP, "text")])
     kept = _kept_terms(docs, min_docs)
-    sizes = _sizes(docs, kept)
+    sizes = materialize(_sizes(docs, kept), "source-sizes")
     return _source_pairs(kept, sizes).unionByName(_typical_terms(kept, sizes, top))
 
 
