@@ -22,6 +22,15 @@ def parse_int_text(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+# A decimal number with an optional sign, fraction and exponent, nothing around it.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_double_text(text: Column) -> Column:
+    """Text holding a decimal number -> DOUBLE, else NULL."""
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+
+
 def encode_condition(main: Column, mapping: Mapping[str, int] | None = None) -> Column:
     """Map condition text to an integer code; unknown or NULL text gives NULL.
 

@@ -59,7 +59,8 @@ from dockcast.plans.inputs import horizon_inputs as build_inputs
 from dockcast.schemas import COMBINED, FORECASTS, SCORES, SNAPSHOTS, WEATHER_OBS
 from dockcast.session import fresh_dir, warehouse_dir
 from dockcast.sources import feed
-from dockcast.sources.tables import DAY, append_table, read_back, read_table, replace_partitions, table_path, with_day
+from dockcast.sources.csv import convert_stations, malformed_values, read_station_text
+from dockcast.sources.tables import DAY, append_table, read_back, read_table, replace_partitions, replace_run, table_path, with_day
 
 FORECAST_PARAMS = ForecastParams(trees=TreeParams())
 # Comparison backfill: every ten minutes over the two days of logged forecasts.
@@ -292,12 +293,26 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sheet, write dimension, quarantine and key report, and return
     the dimension as written."""
-    load = load_sheet(_t(spark, data_dir, "stations"), _t(spark, data_dir, "snapshots"))
+    load = load_sheet(_t(spark, data_dir, "stations"))
     out = fresh_dir(spark, "load_stations")
     write_station_load(load, out)
     return spark.read.parquet(f"{out}/stations")
 
 
+def load_station_file(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load a station CSV in which numbers may be malformed.
+
+    Such values become NULL and are listed in ``malformed_values``, so that none costs a
+    station its row. Writes the same tables as ``load_stations`` besides, and returns the
+    station table as written.
+    """
+    text = read_station_text(spark, csv_path)
+    out = fresh_dir(spark, "load_station_file")
+    write_station_load(load_sheet(convert_stations(text)), out)
+    malformed_values(text).write.parquet(f"{out}/malformed_values")
+    return spark.read.parquet(f"{out}/stations")
+
+
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     start = largest_id(_t(spark, data_dir, "snapshots"))
     candidates = snapshot_candidates(_t(spark, data_dir, "feed_pages"), _accepted(spark, data_dir))
@@ -476,9 +491,9 @@ def now_all(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF)
         _t(spark, data_dir, "snapshots"), _t(spark, data_dir, "forecast_log"), _accepted(spark, data_dir), as_of
     )
     out = dataset_dir(spark, data_dir)
-    stamp = ts_literal(cut_minute_py(as_of + timedelta(minutes=1)))
-    _publish_comparisons(rows, spark.range(1).select(stamp.alias("time")), f"{out}/now_all")
-    return read_back(spark, f"{out}/now_all", COMBINED).where((F.col("time") == stamp) & F.col("station_id").isNotNull())
+    stamp = cut_minute_py(as_of + timedelta(minutes=1))
+    replace_run(rows, f"{out}/now_all", COMBINED, stamp)
+    return read_back(spark, f"{out}/now_all", COMBINED).where(F.col("time") == ts_literal(stamp))
 
 
 def _publish_comparisons(rows: DataFrame, stamps: DataFrame, path: str) -> None:

@@ -33,7 +33,7 @@ from dockcast.model.split import DEFAULT_SEED, DEFAULT_TEST_PERCENT, with_split
 from dockcast.operators.features import attach_features, feature_names, scoring_frame, training_frame
 from dockcast.operators.joins import HORIZON_COLUMNS, attach_coordinates
 from dockcast.plans.inputs import GROUP, HorizonInputs, horizon_inputs
-from dockcast.schemas import COMBINED, FORECASTS, NEWEST, SCORES
+from dockcast.schemas import COMBINED, FORECAST_LOG, FORECASTS, NEWEST, SCORES
 from dockcast.sources.tables import read_back, replace_partitions
 
 
@@ -216,6 +216,12 @@ def publish_runs(batch: ForecastBatch, out_dir: str) -> None:
     replace_partitions(reduce(DataFrame.unionByName, [run.scores for run in runs]), f"{out_dir}/grade", SCORES, ["horizon", "time"])
 
 
+def published_forecasts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All published forecasts as rows of the forecast log."""
+    tables = [read_back(spark, f"{out_dir}/predict_{h.name}", FORECASTS).withColumn("horizon_min", F.lit(h.step_min)) for h in HORIZONS]
+    return reduce(DataFrame.unionByName, tables).select(*FORECAST_LOG.fieldNames())
+
+
 def combine_published(spark: SparkSession, out_dir: str, accepted: DataFrame, as_ofs: list[datetime]) -> DataFrame:
     """predict_all rows: per station and run time, the current count (newest
     element of its two-hour history, 0 for a gap), the three published

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dockcast.schemas import STATIONS, WEATHER_OBS
+from dockcast.functions.codes import parse_double_text, parse_int_text
+from dockcast.schemas import STATIONS
 from dockcast.sources.tables import conform
 
 CSV_TEXT_OPTIONS = {
@@ -27,11 +28,33 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     extra columns are ignored and values are cast to the declared types.  Text
     keeps its spaces and Unicode form; an empty field gives NULL.
     """
+    return conform(read_station_text(spark, path), STATIONS)
+
+
+def read_station_text(spark: SparkSession, path: str) -> DataFrame:
+    """The station columns of a CSV as text, bound by header name."""
     raw = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", "false").csv(path)
     missing = [f.name for f in STATIONS.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"station CSV lacks columns {missing}")
-    return conform(raw, STATIONS)
+    return raw.select(*STATIONS.fieldNames())
+
+
+_PARSERS = {"int": parse_int_text, "double": parse_double_text}
+
+
+def convert_stations(text: DataFrame) -> DataFrame:
+    """Station rows in their declared types; text that isn't a valid value becomes NULL."""
+    return text.select(*[_PARSERS.get(f.dataType.simpleString(), lambda c: c)(F.col(f.name)).alias(f.name) for f in STATIONS.fields])
+
+
+def malformed_values(text: DataFrame) -> DataFrame:
+    """One row per value that its declared type can't hold: station_id, column_name, value."""
+    numbers = [(f.name, _PARSERS[f.dataType.simpleString()]) for f in STATIONS.fields if f.dataType.simpleString() in _PARSERS]
+    each = F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), parse(F.col(name)).isNull().alias("malformed")) for name, parse in numbers
+    ])
+    return text.select("station_id", F.inline(each)).where("malformed AND value <> ''").drop("malformed")
 
 
 # The weather export's header: two unnamed row-number columns, the stored
@@ -58,6 +81,3 @@ def read_weather_history(spark: SparkSession, path: str) -> DataFrame:
         c["time_only"].alias("time_only"),
     )
     return typed
-
-
-WEATHER_HISTORY_FIELDS = [f.name for f in WEATHER_OBS.fields if f.name != "id"]

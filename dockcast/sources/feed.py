@@ -32,7 +32,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(body: str = "body") -> Column:
-    return F.try_parse_json(F.col(body))
+    """The body as a VARIANT, NULL unless it is one whole JSON document.
+
+    The parser stops after the first value and would accept text behind it.  Nothing
+    can follow a value both in a list and in an object, so the body must fit in either.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    return F.when(in_list.isNotNull(), F.try_variant_get(in_object, "$.d", "variant"))
 
 
 def _rows(doc: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,6 +74,12 @@ def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_b
     )
 
 
+def replace_run(df: DataFrame, path: str, schema: StructType, stamp: datetime, column: str = "time") -> None:
+    """Write one run's rows in place of what the table held for it, also where it now has none."""
+    folder = f"{path}/{column}={stamp:%Y-%m-%d %H%%3A%M%%3A%S}"
+    conform(df, schema).drop(column).write.mode("overwrite").parquet(folder)
+
+
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back with its columns in declared order."""
     return conform(spark.read.schema(schema).parquet(path), schema)

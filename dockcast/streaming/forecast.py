@@ -10,15 +10,17 @@ by run time, so a re-run batch replaces its own rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.horizons import cut_to_minute
 from dockcast.plans.compare import compare_at
-from dockcast.plans.forecast import ForecastParams, combine_published, fit_forecasts, publish_runs
+from dockcast.plans.forecast import ForecastParams, combine_published, fit_forecasts, publish_runs, published_forecasts
 from dockcast.schemas import COMBINED, SNAPSHOTS
-from dockcast.sources.tables import replace_partitions
+from dockcast.sources.tables import replace_partitions, replace_run
 
 
 def forecast_batch(
@@ -39,7 +41,9 @@ def forecast_batch(
             fitted.release()
         combined = combine_published(spark, out_dir, accepted, [newest])
         replace_partitions(combined, f"{out_dir}/predict_all", COMBINED, ["time"])
-        replace_partitions(compare_at(snapshots, forecast_log, accepted, newest), f"{out_dir}/now_all", COMBINED, ["time"])
+        earlier = forecast_log.unionByName(published_forecasts(spark, out_dir))
+        stamp = cut_to_minute(newest + timedelta(minutes=1))
+        replace_run(compare_at(snapshots, earlier, accepted, newest), f"{out_dir}/now_all", COMBINED, stamp)
 
     return handle
 
@@ -58,7 +62,8 @@ def stream_forecasts(
 
     ``snapshot_dir`` is the folder whose new files trigger runs;
     ``load_history`` returns (snapshots, accepted stations, forecast log) read
-    afresh in batch mode, so each run sees every file stored so far.
+    afresh in batch mode, so each run sees every file stored so far.  Forecasts this
+    stream has published count as logged, so that later runs compare them too.
     """
     reader = spark.readStream.schema(SNAPSHOTS)
     if file_glob:
