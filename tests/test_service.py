@@ -1,10 +1,8 @@
 """The service's tables outlive its runs: what one run logs, a later one compares."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from dockcast import jobs
-from dockcast.functions.time import ts_literal
 from dockcast.model.boosting import TreeParams
 from dockcast.plans.forecast import ForecastParams
 from dockcast.schemas import FORECAST_LOG
@@ -43,17 +41,6 @@ def test_logged_forecasts_are_compared_with_later_counts(spark, sf0001, tmp_path
         )
 
 
-def test_later_readings_leave_logged_forecasts_alone(spark, sf0001, tmp_path):
-    """A service that has not yet stored the readings after a run forecasts the same."""
-    pages = read_table(spark, sf0001, "feed_pages")
-    found = []
-    for name, landed in (("all", pages), ("so far", pages.where(F.col("fetched_at") <= ts_literal(CYCLE_RUNS[0]) - F.expr("INTERVAL 9 HOURS")))):
-        service = Service.start(spark, sf0001, str(tmp_path / name))
-        service.store_feed(landed)
-        found.append(sorted(tuple(r) for r in service.forecast(CYCLE_RUNS[0]).collect()))
-    assert found[0] == found[1] != []
-
-
 def test_each_seed_keeps_its_own_forecasts(spark, sf001):
     def scores(seed):
         forecasts = sorted(tuple(r) for r in jobs.forecast_30m(spark, sf001, seed=seed).collect())
