@@ -13,7 +13,7 @@ KINDS = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "owned": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,63}[0-9])(?=[a-z0-9_-]{0,63}[A-Z])[A-Za-z0-9_-]{20,}", 0, 20),
+    "owned": (r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])[A-Za-z0-9_-]{20,}", 0, 20),
 }
 
 
@@ -88,11 +88,10 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str | None
             ).alias("secrets"),
         )
     )
-    result = docs.select(*without(docs, "secrets"), F.xxhash64("text").alias("_text_hash"))
     none = F.array().cast(per_document.schema["secrets"].dataType)
-    return result.join(
-        per_document, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left"
-    ).select(*without(docs, "secrets"), F.coalesce("secrets", none).alias("secrets"))
+    result = docs.select(F.struct(*without(docs, "secrets")).alias("row"), F.xxhash64("text").alias("_text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    return result.join(per_document, same, "left").select("row.*", F.coalesce("secrets", none).alias("secrets"))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

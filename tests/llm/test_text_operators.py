@@ -169,3 +169,11 @@ def test_quotes_become_links(spark):
     assert [(r["text"], r["reply_to"], r["n_quotes"], r["n_linked"]) for r in found] == [
         ("Shall we meet\non Monday?", None, 0, 0), ("Yes.", 0, 1, 1), ("Good.", 1, 2, 2), ("What?", None, 1, 0), ("", None, 0, 0)
     ]
+
+
+def test_long_secrets_and_columns_named_like_the_operators_own(documents):
+    """Made-up credentials whose first digit or capital comes late."""
+    late = ["x" * 70 + "Y1", "1" + "z" * 200 + "Q", "k" * 90]
+    rows = documents([(n, f"see {text} there") for n, text in enumerate(late)]).selectExpr("*", "1 AS _id", "2 AS _hash", "3 AS _text_hash", "4 AS value")
+    found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in find_secrets(rows).collect()}
+    assert found == {0: [("owned", 4, 4 + len(late[0]))], 1: [("owned", 4, 4 + len(late[1]))], 2: []}
