@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +22,10 @@ STOP_WORDS = frozenset(
     "el los y las del se por con para al lo como su sus más o pero le ha me si sin sobre este ya entre cuando todo esta ser son dos también".split()
 )
 
+# A tag ends at its >, or else before the next < or at the end, so that no text is scanned twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|svg|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|select|title)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>?|<[!?][^<>]*+>?|([^<]++|<)",
     re.S | re.I,
 )
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -37,7 +41,7 @@ _BESIDE = (
 )
 _PLACE = r"(?:main|site|page|left|right|top|bottom|box|bar|list|links|block|section|area|\d+)"
 _NAMED = re.compile(rf"(?:{_PLACE}[-_]+)*{_BESIDE}(?:[-_]+(?:{_BESIDE}|{_PLACE}))*", re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", re.I)
+_LANGUAGE = re.compile(r"<html\b[^<>]*?\slang\s*=\s*[\"']?([a-z]+)", re.I)
 GOOD, BAD, SHORT = 1, 0, None
 
 
@@ -46,18 +50,30 @@ def _named_aside(attributes: str) -> bool:
     return any(_NAMED.fullmatch(name) for found in _NAMES.findall(attributes) for name in "".join(found).split())
 
 
-def _blocks(html: str) -> list[tuple[str, int, bool, bool]]:
-    """(text, characters in links, in an article, set apart from it) of each block, in page order."""
-    blocks, parts, stack = [], [], []
-    linked = apart = article = links = breaks = 0
+class Block(NamedTuple):
+    text: str
+    linked: int  # characters in links
+    links: int
+    article: bool  # in an article
+    apart: bool  # set apart from the text around it
+
+    @property
+    def is_linked(self) -> bool:
+        return self.linked > 0.5 * len(self.text)
+
+
+def _blocks(html: str) -> list[Block]:
+    """The page's blocks in order."""
+    blocks, parts, stack, still_open = [], [], [], Counter()
+    linked = anchors = apart = article = links = breaks = 0
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, anchors
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, linked, article > 0, apart > 0))
+            blocks.append(Block(text, linked, anchors, article > 0, apart > 0))
         parts.clear()
-        linked = 0
+        linked = anchors = 0
 
     for token in _TOKEN.finditer(html):
         ending, name, attributes, text = token.group(2, 3, 4, 5)
@@ -76,15 +92,18 @@ def _blocks(html: str) -> list[tuple[str, int, bool, bool]]:
             if name not in _INLINE:
                 close()
             if ending:
-                if any(open_name == name for open_name, *_ in stack):
+                if still_open[name]:
                     while stack:
                         last, *kinds = stack.pop()
+                        still_open[last] -= 1
                         apart, article, links = apart - kinds[0], article - kinds[1], links - kinds[2]
                         if last == name:
                             break
             elif name not in _VOID and not attributes.endswith("/"):
                 kinds = (name in _ASIDE or name == "header" and not article or name not in _WHOLE and _named_aside(attributes), name in _ARTICLE, name == "a")
                 apart, article, links = apart + kinds[0], article + kinds[1], links + kinds[2]
+                anchors += kinds[2]
+                still_open[name] += 1
                 stack.append((name, *kinds))
     close()
     return blocks
@@ -96,42 +115,52 @@ def _density(text: str) -> float:
     return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
 
 
-def _has_stop_words(html: str, blocks: list[tuple[str, int, bool, bool]]) -> bool:
+def _has_stop_words(html: str, blocks: list[Block]) -> bool:
     """Whether the page's language, as named or else as its long blocks show, is one of the stop words'."""
     named = _LANGUAGE.search(html)
     if named:
         return named[1].lower() in ("en", "de", "fr", "es")
-    return any(len(text) >= 70 and not apart and _density(text) >= 0.1 for text, _, _, apart in blocks)
+    return any(len(block.text) >= 70 and not block.apart and _density(block.text) >= 0.1 for block in blocks)
 
 
-def _first_look(text: str, linked: int, article: bool, apart: bool, stop_words: bool) -> int | None:
-    """Decide a block by its place, link density, length and, where the language has them, density of stop words."""
-    if apart or linked > 0.5 * len(text):
+def _first_look(block: Block, menu: bool, stop_words: bool) -> int | None:
+    """Decide a block by its place, links, length and, where the language has them, density of stop words."""
+    if block.apart or menu:
         return BAD
-    if len(text) < 70:
+    if len(block.text) < 70:
         return SHORT
-    if article:
+    if block.article:
         return GOOD
-    density = _density(text) if stop_words else 0.1
-    return GOOD if density >= 0.1 and linked <= 0.2 * len(text) else BAD if density < 0.05 else SHORT
+    density = _density(block.text) if stop_words else 0.1
+    return GOOD if density >= 0.1 and block.linked <= 0.2 * len(block.text) else BAD if density < 0.05 else SHORT
+
+
+def _menus(blocks: list[Block]) -> list[bool]:
+    """Whether each block is mostly links and, in an article, one of a group of three or more of them."""
+    found = []
+    kind = lambda block: (block.is_linked, block.article, len(block.text) - block.linked > 2)  # words beside the links
+    for (linked, article, _), run in groupby(blocks, kind):
+        run = list(run)
+        found += [linked and (not article or sum(block.links for block in run) >= 3)] * len(run)
+    return found
 
 
 def main_text(html: str) -> str:
     """The page's main text, its blocks separated by an empty line."""
     blocks = _blocks(html)
     stop_words = _has_stop_words(html, blocks)
-    labels = [_first_look(*block, stop_words) for block in blocks]
-    decided = [k for k, label in enumerate(labels) if label is not None and not blocks[k][3]]
+    labels = [_first_look(block, menu, stop_words) for block, menu in zip(blocks, _menus(blocks), strict=True)]
+    decided = [k for k, label in enumerate(labels) if label is not None and not blocks[k].apart]
     before, kept = -1, []
-    for k, (text, _, article, _) in enumerate(blocks):
+    for k, block in enumerate(blocks):
         label = labels[k]
         if label is None:
             while before + 1 < len(decided) and decided[before + 1] < k:
                 before += 1
-            near = [at for at in decided[max(before, 0): before + 2] if blocks[at][2] == article]
-            label = max((-abs(at - k), labels[at]) for at in near)[1] if near else int(article)
+            near = [at for at in decided[max(before, 0): before + 2] if blocks[at].article == block.article]
+            label = max((-abs(at - k), labels[at]) for at in near)[1] if near else int(block.article)
         if label:
-            kept.append(text)
+            kept.append(block.text)
     return "\n\n".join(kept)
 
 
@@ -141,7 +170,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks end at every element that is not inline and at empty lines. Menus, headers,
     footers, forms and blocks named as adverts, notices or comments are out. Other
     blocks are judged by length, link density and stop words; short ones follow their
-    nearest decided neighbour, a good one on a tie. Null and empty pages have an empty
+    nearest decided neighbour, a good one on a tie. In an article, only groups of three
+    or more links count as a menu. Null and empty pages have an empty
     text; repeated rows are treated alike; columns of the two names are replaced.
     """
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +24,12 @@ RULES = {
 }
 
 
-# Share of good texts that a rule calls bad, at most. Junk mostly breaks a single rule, which
-# the others' good votes would outweigh otherwise.
-FALSE_ALARMS = 0.002
+# What is believed of a good text before any vote is seen: it votes bad on a given rule once in
+# a hundred times, good mostly, and else abstains. The belief weighs as much as all good texts.
+GOOD_VOTES = np.array([0.01, 0.89, 0.1])
+# A kind of bad text votes like good ones on all rules but its own, until more texts than this say otherwise.
+ALIKE = 10
+NEVER = -1000.0  # as a log-likelihood
 
 
 def _covered(places: Column) -> Column:
@@ -78,36 +80,34 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def fit_votes(patterns: list[Row], rounds: int = 50) -> tuple[float, list[list[float]]]:
-    """Estimate how each rule votes on good and on bad texts by expectation-maximisation.
+def fit_votes(patterns: list[Row], rounds: int = 50) -> np.ndarray:
+    """Estimate how good texts and several kinds of bad ones vote, by expectation-maximisation.
 
     ``patterns`` holds each combination of votes and its count, at most 3 ** rules of
-    them. Returns the log-odds of a good text before any vote, and what each vote of
-    each rule adds to them.
+    them. Junk mostly breaks one or two rules and passes the others, so each rule starts
+    a kind of bad text of its own, from all texts that break it. A rule that good texts
+    break now and then loses its kind to them; one that breaks often, or along with
+    others, keeps it. A text that breaks no rule is a good one. Returns the log-likelihood
+    of each vote by kind, rule and vote, the good texts first, with the logarithm of each
+    kind's share spread over its rules.
     """
     rules = len(RULES)
-    total = sum(row["count"] for row in patterns) or 1
-    prior, weights = math.log(4), [[-2.0, 0.5, 0.0] for _ in range(rules)]
+    cast = np.eye(3)[np.array([row["votes"] for row in patterns], int).reshape(-1, rules)]
+    counts = np.array([row["count"] for row in patterns], float)
+    broken = cast[:, :, 0]
+    belongs = np.hstack([broken.sum(1, keepdims=True) == 0, broken]).astype(float)
     for _ in range(rounds):
-        good = [[0.5 + 0.5 * (vote == 1) for vote in range(3)] for _ in range(rules)]
-        bad = [[0.5 + 0.5 * (vote == 0) for vote in range(3)] for _ in range(rules)]
-        share = 1.0
-        for row in patterns:
-            odds = prior + sum(weights[rule][vote] for rule, vote in enumerate(row["votes"]))
-            chance = 1 / (1 + math.exp(-max(-50.0, min(50.0, odds))))
-            share += chance * row["count"]
-            for rule, vote in enumerate(row["votes"]):
-                good[rule][vote] += chance * row["count"]
-                bad[rule][vote] += (1 - chance) * row["count"]
-        prior = math.log(share / (total + 2 - share))
-        weights = [
-            [math.log(g[vote] / sum(g)) - math.log(b[vote] / sum(b)) for vote in range(3)] for g, b in zip(good, bad, strict=True)
-        ]
-        for rule, b in zip(weights, bad, strict=True):
-            rule[0] = min(rule[0], math.log(FALSE_ALARMS) - math.log(b[0] / sum(b)))
-        for rule in weights:  # a vote never counts against what it says
-            rule[0], rule[1] = min(rule[0], 0.0), max(rule[1], 0.0)
-    return prior, weights
+        weights = belongs / belongs.sum(1, keepdims=True) * counts[:, None]
+        sizes = weights.sum(0)
+        tables = np.einsum("pk,prv->krv", weights, cast)
+        tables[0] = (tables[0] + (sizes[0] + 1) * GOOD_VOTES) / (2 * sizes[0] + 1)
+        tables[1:] = (tables[1:] + ALIKE * tables[0]) / (sizes[1:, None, None] + ALIKE)
+        tables = np.log(tables)
+        for rule in range(rules):
+            tables[rule + 1, rule] = 0, NEVER, NEVER
+        tables += (np.log((sizes + 1e-9) / (sizes + 1e-9).sum()) / rules)[:, None, None]
+        belongs = np.exp(np.einsum("krv,prv->pk", tables, cast))
+    return tables
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -115,22 +115,22 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Returns doc_id, the counts of ``text_statistics``, ``base_failed`` (under 50 words,
     or more than half of them repeated), ``quality`` and ``kept``. How far each rule can
-    be trusted is estimated from the votes on all documents. Null and empty texts fail;
+    be trusted is estimated from the votes on all documents that pass those two, with no
+    labels, so one bad vote need not condemn a text. Null and empty texts fail;
     repeated rows and rows without an id are judged like any other.
     """
     votes = F.array(
         *[F.when(F.expr(good), 1).when(F.expr(bad), 0).otherwise(2) for good, bad in RULES.values()]
     )
-    judged = materialize(text_statistics(docs).withColumn("votes", votes), "votes")
-    prior, weights = fit_votes(judged.groupBy("votes").count().collect())
-    odds = F.lit(prior)
-    for rule, weight in enumerate(weights):
-        odds = odds + F.get(F.array(*map(F.lit, weight)), F.get("votes", F.lit(rule)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    judged = materialize(text_statistics(docs).withColumn("votes", votes).withColumn("base_failed", failed), "votes")
+    good, *bad = (
+        F.exp(sum((F.get(F.array(*map(F.lit, rule)), F.get("votes", F.lit(at))) for at, rule in enumerate(kind)), F.lit(0.0)))
+        for kind in fit_votes(judged.where("NOT base_failed").groupBy("votes").count().collect()).tolist()
+    )
     return (
-        judged.withColumn("base_failed", failed)
-        .withColumn("quality", 1 / (1 + F.exp(-odds)))
-        .withColumn("kept", ~failed & (F.col("quality") >= threshold))
+        judged.withColumn("quality", good / (good + sum(bad, F.lit(0.0))))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
         .drop("votes")
     )
 

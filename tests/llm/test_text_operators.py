@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from math import gcd
 from zlib import crc32
 
@@ -112,6 +113,15 @@ def test_junk_is_rejected(documents):
     assert judge_quality(documents([])).count() == 0
 
 
+def test_one_bad_vote_need_not_condemn_a_text(documents):
+    """A few good texts repeat a line; junk is full of symbols, and half of it of marks, too."""
+    good = [(k, words(k, 120)) for k in range(1000) if gcd(k + 1, 400) == 1]
+    lists = [(k, f"{words(2, 100)}\nyes\nyes") for k in (2000,)]
+    junk = [(3000 + k, " ".join(f"{w}%%%" + "!!" * (k % 2) for w in words(k * 2, 120).split())) for k in range(20)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(documents(good + lists + junk)).collect()}
+    assert all(kept[k] for k, _ in good + lists) and not any(kept[k] for k, _ in junk)
+
+
 def test_secrets_and_their_owners(documents):
     # The credentials here are made up for the test.
     live, copied = "aB3dE5gH7jK9mN1pQ3sT", "Zx9Cv8Bn7Mq6We5Rt4Yu3"
@@ -156,6 +166,38 @@ def test_languages_without_stop_words_keep_their_text():
     assert main_text(f'<html lang="fi"><body><div>{text}</div>{links}') == text
 
 
+def test_linked_paragraphs_of_an_article_stay_and_its_menus_go():
+    text = "The house at the end of the road was sold to a family that came from the north of the country."
+    see = "See <a href=x>The long title of another article on houses and their owners over the years</a>."
+    menu = "<ul>" + "<li><a href=x>More on this</a>" * 3 + "</ul>"
+    assert main_text(f"<article><p>{text}<p>{see}</p>{menu}<p>{text}").split("\n\n") == [text, see.replace("<a href=x>", "").replace("</a>", ""), text]
+
+
+def test_broken_pages_take_linear_time():
+    begin = time.process_time()
+    for broken in ("<a ", '<a "', "<!", "<script ", "<b></x>", "<html ", "</a "):
+        main_text(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - begin < 60  # hours, if each tag looked through the rest of the page
+
+
+def test_messages_keep_all_but_linked_quotes(spark):
+    # Invented messages.
+    code = "Try this:\n\n\n    if x:\n        run()\n>>> run()\n  done"
+    rows = [
+        (1, 0, "user", "It fails. The log says nothing\nat all. Any idea?"),
+        (1, 1, "assistant", f"> the log says nothing at all.\n\n{code}"),
+        (1, 2, "user", "> Try that:\n\n> It fails. Never written.\nNo."),
+        (1, 2, "user", "> Try that:\n\n> It fails. Never written.\nNo."),
+        (None, 0, "user", "x" * 100_000),
+    ]
+    schema = "conv_id long, turn int, role string, text string"
+    found = link_replies(spark.createDataFrame(rows, schema)).orderBy("conv_id", "turn").collect()
+    assert [(r["text"], r["reply_to"], r["n_quotes"], r["n_linked"]) for r in found] == [
+        (rows[4][3], None, 0, 0), (rows[0][3], None, 0, 0), (code, 0, 2, 1), (rows[2][3], None, 2, 0)
+    ]
+    assert link_replies(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_quotes_become_links(spark):
     # Invented messages.
     rows = [
@@ -167,7 +209,7 @@ def test_quotes_become_links(spark):
     ]
     found = link_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).orderBy("conv_id", "turn").collect()
     assert [(r["text"], r["reply_to"], r["n_quotes"], r["n_linked"]) for r in found] == [
-        ("Shall we meet\non Monday?", None, 0, 0), ("Yes.", 0, 1, 1), ("Good.", 1, 2, 2), ("What?", None, 1, 0), ("", None, 0, 0)
+        ("Shall we meet\non Monday?", None, 0, 0), ("Yes.", 0, 1, 1), ("Good.", 1, 2, 2), ("> never said\n\nWhat?", None, 1, 0), ("", None, 0, 0)
     ]
 
 
