@@ -3,7 +3,7 @@
 Every stage takes (spark, docs, folder) and returns a DataFrame; its result is written
 and read again before the next stage. All stages but the last return the columns of
 ``docs``. A missing text is an empty one, and stays where no stage has a reason to
-reject it; rows that repeat an id are judged by that id.
+reject it; rows that repeat an id are documents of their own.
 """
 
 from __future__ import annotations
@@ -33,9 +33,16 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near-duplicates."""
-    repeated = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, the one of smallest id.
+
+    Rows that repeat an id, or have none, are told apart by a number of their own.
+    """
+    numbered = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    members = numbered.select("row_number", "doc_id").join(groups.withColumnRenamed("doc_id", "row_number"), "row_number")
+    first = F.min_by("row_number", F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("row_number")
+    kept = members.groupBy("component_id").agg(first).select("row_number")
+    return numbered.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
