@@ -97,3 +97,10 @@ def time_only(ts: Column | str) -> Column:
 def ts_literal(value: datetime) -> Column:
     """A Python datetime as a TIMESTAMP_NTZ literal (no zone attached)."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_since(start: datetime, ts: Column) -> Column:
+    """Wall-clock time since ``start``, whatever the session zone's clock changes."""
+    apart = ts - ts_literal(start)
+    whole = F.extract(F.lit("DAY"), apart) * 86_400 + F.extract(F.lit("HOUR"), apart) * 3_600 + F.extract(F.lit("MINUTE"), apart) * 60
+    return whole.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), apart) * 1_000_000).cast("bigint")

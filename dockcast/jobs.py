@@ -54,8 +54,10 @@ from dockcast.plans.forecast import (
 from dockcast.plans.ingest import ingest_snapshots as ingest_pages
 from dockcast.plans.ingest import ingest_weather as ingest_responses
 from dockcast.plans.ingest import load_stations as load_sheet
+from dockcast.plans.ingest import refresh_stations as refresh
 from dockcast.plans.ingest import snapshot_candidates, write_station_load
 from dockcast.plans.inputs import horizon_inputs as build_inputs
+from dockcast.plans.panel import training_panel as build_panel
 from dockcast.schemas import COMBINED, FORECASTS, SCORES, SNAPSHOTS, WEATHER_OBS
 from dockcast.session import fresh_dir, warehouse_dir
 from dockcast.sources import feed
@@ -299,6 +301,19 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/stations")
 
 
+def refresh_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the station table up to date from the landed feed.
+
+    Writes the refreshed table and ``stations_added``, the stations new to it, and returns
+    the table as written.
+    """
+    out = fresh_dir(spark, "refresh_stations")
+    refresh(_t(spark, data_dir, "stations"), _t(spark, data_dir, "feed_pages")).write.parquet(f"{out}/stations")
+    refreshed = spark.read.parquet(f"{out}/stations")
+    refreshed.where("is_added").select("station_id", "station_name").write.parquet(f"{out}/stations_added")
+    return refreshed.drop("is_added")
+
+
 def load_station_file(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load a station CSV in which numbers may be malformed.
 
@@ -541,6 +556,11 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- station use
 
 
+def training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with earlier counts, the weather, and the counts that followed."""
+    return build_panel(_t(spark, data_dir, "snapshots"), _accepted(spark, data_dir), _t(spark, data_dir, "weather_obs"))
+
+
 def hourly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnover.hourly_turnover(_t(spark, data_dir, "snapshots"))
 

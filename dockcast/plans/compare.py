@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions import metrics
-from dockcast.functions.time import run_stamp, ts_literal
+from dockcast.functions.time import micros_since, run_stamp, ts_literal
 from dockcast.horizons import HORIZONS
 from dockcast.operators.filters import between
 from dockcast.operators.joins import HORIZON_COLUMNS, attach_coordinates
@@ -45,18 +45,11 @@ class RunGrid:
         return [self.start + timedelta(minutes=self.step_min * k) for k in range(self.count)]
 
 
-def _micros_since(start: datetime, ts: Column) -> Column:
-    """Wall-clock time since ``start``, whatever the session zone's clock changes."""
-    apart = ts - ts_literal(start)
-    whole = F.extract(F.lit("DAY"), apart) * 86_400 + F.extract(F.lit("HOUR"), apart) * 3_600 + F.extract(F.lit("MINUTE"), apart) * 60
-    return whole.cast("bigint") * 1_000_000 + (F.extract(F.lit("SECOND"), apart) * 1_000_000).cast("bigint")
-
-
 def grid_points(grid: RunGrid, ts: Column, after_min_lo: int, after_min_hi: int) -> Column:
     """Grid run times ``a`` with ``ts + lo <= a <= ts + hi`` (minutes), as an array."""
     step = grid.step_min * 60_000_000
-    lo = _micros_since(grid.start, ts) + after_min_lo * 60_000_000
-    hi = _micros_since(grid.start, ts) + after_min_hi * 60_000_000
+    lo = micros_since(grid.start, ts) + after_min_lo * 60_000_000
+    hi = micros_since(grid.start, ts) + after_min_hi * 60_000_000
     k_lo = F.greatest(F.lit(0), F.ceil(lo / F.lit(step)).cast("int"))
     k_hi = F.least(F.lit(grid.count - 1), F.floor(hi / F.lit(step)).cast("int"))
     start = ts_literal(grid.start)
@@ -166,7 +159,7 @@ def counts_at(snapshots: DataFrame, moments: DataFrame) -> DataFrame:
     epoch = datetime(2000, 1, 1)
 
     def block(ts: str) -> Column:
-        return F.floor(_micros_since(epoch, F.col(ts)) / (STALE_AFTER_MIN * 60_000_000))
+        return F.floor(micros_since(epoch, F.col(ts)) / (STALE_AFTER_MIN * 60_000_000))
 
     readings = snapshots.select("station_id", "date", "id", F.col("parking_bike_tot_cnt").alias("count"))
     placed = readings.select("*", F.explode(F.array(block("date"), block("date") + 1)).alias("block"))

@@ -12,7 +12,7 @@ from dockcast.operators.ids import assign_ids
 from dockcast.operators.joins import keep_known
 from dockcast.operators.quality import accepted_stations, key_violations, quarantined_stations
 from dockcast.schemas import SNAPSHOTS, STATIONS, WEATHER_OBS
-from dockcast.sources.feed import parse_bike_pages, unparsed_pages, with_observation_flag
+from dockcast.sources.feed import has_position, parse_bike_pages, station_positions, unparsed_pages, with_observation_flag
 from dockcast.sources.tables import append_table, conform
 
 
@@ -43,6 +43,29 @@ def write_station_load(load: StationLoad, out_dir: str) -> None:
     load.violations.write.mode("errorifexists").parquet(f"{out_dir}/station_key_violations")
 
 
+def refresh_stations(sheet: DataFrame, pages: DataFrame) -> DataFrame:
+    """The accepted stations brought up to date from landed feed pages, with ``is_added``.
+
+    Of each station's elements that carry a position, the last one landed counts. It gives
+    accepted stations without a position both coordinates, and adds stations that no row
+    of the sheet holds. Stations in quarantine stay out until their rows agree.
+    """
+    typed = conform(sheet, STATIONS)
+    last = station_positions(pages)
+    known = typed.select("station_id").distinct()
+    placed = has_position(F.col("station_lat"), F.col("station_lon"))
+    kept = accepted_stations(typed).join(last.drop("name"), "station_id", "left").select(
+        "station_id",
+        *[F.when(placed | F.col(new).isNull(), F.col(old)).otherwise(F.col(new)).alias(old) for old, new in (("station_lat", "lat"), ("station_lon", "lon"))],
+        *STATIONS.fieldNames()[3:],
+        F.lit(False).alias("is_added"),
+    )
+    added = last.join(known, "station_id", "left_anti").select(
+        "station_id", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"), F.col("name").alias("station_name"), F.lit(True).alias("is_added")
+    )
+    return kept.unionByName(added, allowMissingColumns=True)
+
+
 @dataclass
 class Ingested:
     rows: DataFrame

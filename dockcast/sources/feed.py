@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.codes import INTEGER_TEXT, parse_int_text
+from dockcast.functions.codes import INTEGER_TEXT, parse_double_text, parse_int_text
 
 # Feed field -> stored column, for the three integer measures.
 COUNT_FIELDS = {
@@ -80,6 +80,26 @@ def parse_bike_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def has_position(lat: Column, lon: Column) -> Column:
+    """Whether both coordinates are there and not the 0/0 placeholder."""
+    return F.coalesce((lat != 0) | (lon != 0), F.lit(False)) & lat.isNotNull() & lon.isNotNull()
+
+
+def station_positions(pages: DataFrame) -> DataFrame:
+    """Each station's (station_id, lat, lon, name) from the last landed element that has a position."""
+    elem = F.col("elem")
+    placed = page_elements(pages).select(
+        *PAGE_KEY,
+        "pos",
+        _text(elem, "stationId").alias("station_id"),
+        parse_double_text(_text(elem, "stationLatitude")).alias("lat"),
+        parse_double_text(_text(elem, "stationLongitude")).alias("lon"),
+        _text(elem, "stationName").alias("name"),
+    ).where(F.col("station_id").isNotNull() & has_position(F.col("lat"), F.col("lon")))
+    last = F.max_by(F.struct("lat", "lon", "name"), F.struct(*PAGE_KEY, "pos"))
+    return placed.groupBy("station_id").agg(last.alias("last")).select("station_id", "last.*")
+
+
 def unparsed_pages(pages: DataFrame) -> DataFrame:
     """Pages whose body is not valid JSON or lacks the row array."""
     return with_page_rows(distinct_pages(pages)).where(F.col("rows").isNull()).select(

@@ -27,6 +27,9 @@ DECLARED = {
     "round_minute": "date TIMESTAMP_NTZ, minute INT, rounded INT, parity INT",
     "run_stamp": "time TIMESTAMP_NTZ, stamp TIMESTAMP_NTZ, compare_stamp TIMESTAMP_NTZ",
     "load_stations": "station_id STRING, station_lat DOUBLE, station_lon DOUBLE, station_name STRING, mt1 INT, cs2 INT, sc4 INT, ac5 INT, sw8 INT, ct1 INT",
+    "refresh_stations": "station_id STRING, station_lat DOUBLE, station_lon DOUBLE, station_name STRING, mt1 INT, cs2 INT, sc4 INT, ac5 INT, sw8 INT, ct1 INT",
+    "training_panel": "station_id STRING, date TIMESTAMP_NTZ, bikes INT, before_30 INT, before_60 INT, before_120 INT, before_1d INT, before_7d INT, "
+    "main STRING, temp DOUBLE, ahead_30 INT, ahead_60 INT, ahead_120 INT",
     "ingest_snapshots": "id BIGINT, rack_tot_cnt INT, parking_bike_tot_cnt INT, shared INT, station_id STRING, date TIMESTAMP_NTZ",
     "ingest_weather": "id BIGINT, date TIMESTAMP_NTZ, main STRING, temp DOUBLE, feels_like DOUBLE, wind_speed DOUBLE",
     "forecast_30m": "station_id STRING, result INT, time TIMESTAMP_NTZ",
