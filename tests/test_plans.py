@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path."""
 
+import re
+
 from dockcast import jobs
 
 
@@ -37,3 +39,13 @@ def test_day_partitioned_snapshots_prune_whole_days(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in _plan(window)
     plain = filters.phase_filter(stored, DEFAULT_AS_OF, 60)
     assert window.drop(DAY).exceptAll(plain).count() == 0 and plain.exceptAll(window.drop(DAY)).count() == 0
+
+
+def _shuffle_keys(plan: str) -> list[list[str]]:
+    """The columns of every hash exchange, without the number of partitions."""
+    return [found.split(", ")[:-1] for found in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+
+
+def test_slot_deduplication_moves_each_reading_once_as_it_is(spark, sf0001):
+    plan = _plan(jobs.dedup_slots(spark, sf0001))
+    assert len(_shuffle_keys(plan)) == 1 and "Aggregate" not in plan
