@@ -49,3 +49,8 @@ def _shuffle_keys(plan: str) -> list[list[str]]:
 def test_slot_deduplication_moves_each_reading_once_as_it_is(spark, sf0001):
     plan = _plan(jobs.dedup_slots(spark, sf0001))
     assert len(_shuffle_keys(plan)) == 1 and "Aggregate" not in plan
+
+
+def test_quality_report_adds_up_days_before_the_shuffle(spark, sf0001):
+    keys = _shuffle_keys(_plan(jobs.snapshot_quality(spark, sf0001)))
+    assert keys and max(len(columns) for columns in keys) == 2
