@@ -8,6 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from dockcast.horizons import H60
+from dockcast.model import trees
 from dockcast.model.boosting import TreeParams, fit_with_early_stopping
 from dockcast.model.trees import binned, boost, thresholds
 from dockcast.plans.forecast import ForecastParams, fit_forecasts
@@ -47,6 +48,16 @@ def test_without_held_out_rows_all_rounds_are_kept():
     assert fitted.best_round == fitted.rounds_fitted == len(fitted.trees) == 5 and fitted.losses == []
 
 
+def test_levels_below_the_first_count_at_most_half_of_the_rows(monkeypatch):
+    x, label, _ = examples()
+    bins, counted, count = binned(x, [thresholds(column, 32) for column in x.T]), [], trees._counted
+    monkeypatch.setattr(trees, "_counted", lambda bins, n_bins, rows, *rest: counted.append(len(rows)) or count(bins, n_bins, rows, *rest))
+    tree = trees.grow(bins, 32, label, 4)
+    assert counted[0] == 900 and len(counted) == 4 and max(counted[1:]) <= 450
+    leaf = np.array([tree.predict(bins) == value for value in np.unique(tree.predict(bins))])
+    assert len(leaf) == 16 and np.allclose([label[rows].mean() for rows in leaf], np.unique(tree.predict(bins)))
+
+
 def history(spark, stations=150):
     rnd = np.random.default_rng(11)
     sheet = [(f"ST-{s}", 37.5, 127.0, f"{s}. stop", s % 7, s % 11, 1, 2, 3, 4) for s in range(stations)]
@@ -59,12 +70,12 @@ def history(spark, stations=150):
 def test_many_models_take_few_jobs_and_equal_those_fitted_over_tasks(spark):
     snapshots, stations = history(spark)
     runs = [AS_OF - timedelta(hours=h) for h in range(3)]
-    trees = TreeParams(max_depth=1, max_rounds=12, patience=5, first_stage=12)
+    few = TreeParams(max_depth=1, max_rounds=12, patience=5, first_stage=12)
     found, jobs = [], []
     for limit in (50_000, 10):
         group = f"fits-{limit}"
         spark.sparkContext.setJobGroup(group, group)
-        batch = fit_forecasts(snapshots, stations, runs, (H60,), ForecastParams(trees=trees, stations_per_fit=limit, stations_per_task=1_000))
+        batch = fit_forecasts(snapshots, stations, runs, (H60,), ForecastParams(trees=few, stations_per_fit=limit, stations_per_task=1_000))
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
         rows = batch.predicted.orderBy("as_of", "station_id").select("prediction", "forecast").collect()
         found.append((np.array(rows), [run.boosted.best_round for run in batch.runs.values()], [s.horizon for s in batch.runs[runs[0], 60].scores.collect()]))
