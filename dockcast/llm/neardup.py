@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -66,40 +67,51 @@ def _new_sets(batches: Batches) -> Iterator[list[tuple[int, np.ndarray]]]:
 
 
 def _counter_blocks(batches: Batches) -> Batches:
-    """The counters that a batch's elements add to, 16 bits each, by slot."""
+    """The counters that a batch's elements add to, by slot: each one's distance from the last, all low bytes before all high ones.
+
+    Nearly all high bytes are then zero, so that the shuffle can compress them.
+    """
     for found in _new_sets(batches):
         if found:
             counters = np.sort(np.concatenate([values for _, values in found]) >> np.uint64(38))
             slots = (counters >> np.uint64(16)).astype(np.int64)
             bounds = np.searchsorted(slots, np.arange(SLOTS + 1))
-            low = counters.astype(np.uint16)
             used = np.flatnonzero(np.diff(bounds))
+            low = counters.astype(np.uint16)
+            steps = np.diff(low, prepend=np.uint16(0))
+            steps[bounds[used]] = low[bounds[used]]
+            planes = steps.view(np.uint8).reshape(-1, 2)
             yield pa.record_batch(
-                [pa.array(used, pa.int32()), pa.array([low[bounds[k]: bounds[k + 1]].tobytes() for k in used], pa.binary())], ["slot", "block"]
+                [pa.array(used, pa.int32()), pa.array([planes[bounds[k]: bounds[k + 1]].T.tobytes() for k in used], pa.binary())], ["slot", "block"]
             )
 
 
 def _levels(batches: Batches) -> Batches:
-    """Per slot, each counter's level from 0 (rare) to 15 (common, against the mean), 4 bits each."""
+    """Per slot, each counter's level from 0 (rare) to 15 (common, against the mean), 4 bits each, compressed."""
     counts: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot, block in zip(batch.column("slot").to_pylist(), batch.column("block"), strict=True):
-            values = np.frombuffer(block.as_buffer(), np.uint16)
+            planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(2, -1)
+            values = np.cumsum(planes[0] + planes[1] * np.int64(256))
             counts[slot] = counts.get(slot, 0) + np.bincount(values, minlength=1 << 16)
     packed = []
     for n in counts.values():
         level = np.minimum(2 * np.log2(1 + n / max(n.mean(), 1)), 15).astype(np.uint8)
-        packed.append((level[::2] | level[1::2] << 4).tobytes())
+        packed.append(pa.compress((level[::2] | level[1::2] << 4).tobytes(), "zstd", asbytes=True))
     yield pa.record_batch([pa.array(list(counts), pa.int32()), pa.array(packed, pa.binary())], ["slot", "levels"])
 
 
-def _commonness(docs: DataFrame) -> np.ndarray:
-    """A table of fixed size (32 MB) with the level of every hashed element."""
+def _commonness(docs: DataFrame) -> dict[int, bytes]:
+    """The levels of every hashed element by slot, at most 32 MB."""
     blocks = docs.select("text").mapInArrow(_counter_blocks, "slot int, block binary")
     found = blocks.repartition("slot").mapInArrow(_levels, "slot int, levels binary").toArrow()
+    return dict(zip(found["slot"].to_pylist(), found["levels"].to_pylist(), strict=True))
+
+
+def _level_table(common: dict[int, bytes]) -> np.ndarray:
     table = np.zeros((SLOTS, 1 << 15), np.uint8)
-    for slot, levels in zip(found["slot"].to_pylist(), found["levels"], strict=True):
-        table[slot] = np.frombuffer(levels.as_buffer(), np.uint8)
+    for slot, levels in common.items():
+        table[slot] = np.frombuffer(pa.decompress(levels, table.shape[1], "zstd"), np.uint8)
     return table.reshape(-1)
 
 
@@ -107,7 +119,7 @@ def _prefixes(common):
     """The elements by which a set can meet those similar to it: the rarest quarter."""
 
     def of(batches: Batches) -> Batches:
-        table = common.value
+        table = _level_table(common.value)
         for found in _new_sets(batches):
             keys, sizes = [], []
             for _, values in found:
@@ -360,6 +372,12 @@ def _candidates(shared: DataFrame, roots: DataFrame, texts: DataFrame, every: bo
     return in_order.mapInArrow(_tiles(every), "a long, b long, root_a long, root_b long").distinct()
 
 
+def _kept_by_node(texts: DataFrame) -> DataFrame:
+    """One text per node, dealt out once by node: joins then move pairs to the texts, and not all texts to the pairs."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(parts, "node").dropDuplicates(["node"]).persist(StorageLevel.DISK_ONLY)
+
+
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose texts are similar."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -383,10 +401,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     in_order = keys.repartition("key").sortWithinPartitions("key", "node")
     shared = in_order.mapInArrow(_shared, "tile long, node long, hub long").groupBy("tile", "node", "hub").agg(F.count("*").alias("times"))
     shared = materialize(shared, "shared")
+    common.destroy()
 
     wanted = spark.sparkContext.broadcast(_marks(shared))
     texts = named.select("text").mapInArrow(_texts_of(wanted), "node long, n long, bits binary, text string")
-    texts = materialize(texts.dropDuplicates(["node"]), "texts")
+    texts = _kept_by_node(texts)
     often = Window.partitionBy("a").orderBy(F.desc("times"), "b")
     met = shared.where("node <> hub").groupBy(F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.sum("times").alias("times"))
     stars = met.withColumn("rank", F.row_number().over(often)).where("rank <= 2").select("a", "b")
@@ -396,6 +415,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = _links(pairs, texts).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
         roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
+    texts.unpersist()
+    wanted.destroy()
     members = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = members.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "root", "left").select(

@@ -76,3 +76,25 @@ def test_a_common_key_is_handed_on_as_it_comes():
     found = neardup._shared(batches())
     assert len(next(found)) == 10 and read == [0]
     assert {node for batch in found for node in batch.column("node").to_pylist()} >= set(range(10, 50))
+
+
+def test_joins_move_pairs_and_not_all_texts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = neardup._kept_by_node(spark.createDataFrame([(n, f"text {n % 3}") for n in range(9)] * 2, "node long, text string"))
+    try:
+        links = neardup._links(spark.createDataFrame([(3, 0), (5, 1), (8, 2)], "a long, b long"), texts)
+        assert sorted(map(tuple, links.collect())) == [(3, 0), (8, 2)]
+        assert links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ENSURE_REQUIREMENTS") == 2
+    finally:
+        texts.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_levels_follow_how_many_texts_hold_an_element():
+    texts = pa.array([f"a b c d e {words(n, 40)}" for n in range(50)])
+    blocks = neardup._counter_blocks(iter([pa.record_batch([texts], ["text"])]))
+    slots, levels = next(neardup._levels(blocks)).columns
+    table = neardup._level_table(dict(zip(slots.to_pylist(), levels.to_pylist())))
+    counter = int(next(neardup.shingle_sets(pa.array(["a b c d e"])))[0]) >> 38
+    assert table[counter >> 1] >> 4 * (counter & 1) & 15 == int(2 * np.log2(51))
