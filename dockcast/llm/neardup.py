@@ -20,6 +20,8 @@ Two texts link when the Jaccard similarity of their 5-word shingle sets is at le
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -87,24 +89,28 @@ def _counter_blocks(batches: Batches) -> Batches:
 
 
 def _levels(batches: Batches) -> Batches:
-    """Per slot, each counter's level from 0 (rare) to 15 (common, against the mean), 4 bits each, compressed."""
-    counts: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for slot, block in zip(batch.column("slot").to_pylist(), batch.column("block"), strict=True):
+    """Per slot, each counter's level from 0 (rare) to 15 (common, against the mean), 4 bits each, compressed.
+
+    Rows come sorted by slot, so that only one slot's counts are held, however many slots a task gets.
+    """
+    slots, packed = [], []
+    rows = ((slot, block) for batch in batches for slot, block in zip(batch.column("slot").to_pylist(), batch.column("block"), strict=True))
+    for slot, blocks in groupby(rows, itemgetter(0)):
+        n = np.zeros(1 << 16, np.int64)
+        for _, block in blocks:
             planes = np.frombuffer(block.as_buffer(), np.uint8).reshape(2, -1)
             values = np.cumsum(planes[0] + planes[1] * np.int64(256))
-            counts[slot] = counts.get(slot, 0) + np.bincount(values, minlength=1 << 16)
-    packed = []
-    for n in counts.values():
+            n += np.bincount(values, minlength=1 << 16)
         level = np.minimum(2 * np.log2(1 + n / max(n.mean(), 1)), 15).astype(np.uint8)
+        slots.append(slot)
         packed.append(pa.compress((level[::2] | level[1::2] << 4).tobytes(), "zstd", asbytes=True))
-    yield pa.record_batch([pa.array(list(counts), pa.int32()), pa.array(packed, pa.binary())], ["slot", "levels"])
+    yield pa.record_batch([pa.array(slots, pa.int32()), pa.array(packed, pa.binary())], ["slot", "levels"])
 
 
 def _commonness(docs: DataFrame) -> dict[int, bytes]:
     """The levels of every hashed element by slot, at most 32 MB."""
     blocks = docs.select("text").mapInArrow(_counter_blocks, "slot int, block binary")
-    found = blocks.repartition("slot").mapInArrow(_levels, "slot int, levels binary").toArrow()
+    found = blocks.repartition("slot").sortWithinPartitions("slot").mapInArrow(_levels, "slot int, levels binary").toArrow()
     return dict(zip(found["slot"].to_pylist(), found["levels"].to_pylist(), strict=True))
 
 

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -98,3 +99,20 @@ def test_levels_follow_how_many_texts_hold_an_element():
     table = neardup._level_table(dict(zip(slots.to_pylist(), levels.to_pylist())))
     counter = int(next(neardup.shingle_sets(pa.array(["a b c d e"])))[0]) >> 38
     assert table[counter >> 1] >> 4 * (counter & 1) & 15 == int(2 * np.log2(51))
+
+
+def test_levels_hold_the_counts_of_one_slot_at_a_time():
+    texts = pa.array([" ".join(f"{n}x{k}" for k in range(300)) for n in range(100)])
+    blocks = list(neardup._counter_blocks(iter([pa.record_batch([texts], ["text"])])))
+    tracemalloc.start()
+    slots, _ = next(neardup._levels(iter(blocks))).columns
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(slots) == neardup.SLOTS and peak < 40 << 20
+
+
+def test_each_slot_is_counted_once_over_many_tasks(documents):
+    rows = [(n, f"a b c d e {words(n, 40)}") for n in range(50)]
+    blocks = neardup._counter_blocks(iter([pa.record_batch([pa.array([text for _, text in rows])], ["text"])]))
+    slots, levels = next(neardup._levels(blocks)).columns
+    assert neardup._commonness(documents(rows).repartition(7)) == dict(zip(slots.to_pylist(), levels.to_pylist()))
