@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.columns import without
-from dockcast.llm.samples import labelled_sample
+from dockcast.llm.samples import labelled_texts
 from dockcast.llm.subwords import grams_of, slices, words_of
 
 BUCKETS = 1 << 19
@@ -134,18 +135,27 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all texts of a task, as one row; none without texts."""
+    if found := [batch for batch in batches if len(batch)]:
+        sample = pa.Table.from_batches(found)
+        model = fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+        yield pa.record_batch([pa.array([model.subwords.tobytes()]), pa.array([model.bias]), pa.array([model.verdict.tolist()])], ["subwords", "bias", "verdict"])
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 4000, max_chars: int = 20_000) -> ToxicityModel:
     """Fit on at most ``max_texts`` labelled documents outside the held-out third, chosen by a hash of their ids.
 
     Longer texts than ``max_chars`` characters don't teach; both bounds keep the sample
-    within the driver's memory. Rows without an id, text or label teach nothing; without
+    within the memory of the task that fits the model. Only the model reaches the driver. Rows without an id, text or label teach nothing; without
     any labelled text the model scores 0.
     """
     known = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("double").alias("label"))
-    sample = labelled_sample(docs, known, max_texts, max_chars)
-    if not len(sample):
+    sample = labelled_texts(docs, known, max_texts, max_chars).repartition(1).sortWithinPartitions("doc_id")
+    model = sample.select("text", "label").mapInArrow(_fit_in_task, "subwords binary, bias double, verdict array<double>").first()
+    if model is None:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return ToxicityModel(np.frombuffer(model.subwords, np.float32), model.bias, np.array(model.verdict))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

@@ -95,6 +95,16 @@ def test_toxic_words_and_their_misspellings_are_learned(spark, documents):
     assert score_toxicity(documents(ODD), untrained).where("predicted = 1").count() == 0
 
 
+def test_toxicity_is_learned_in_a_task_and_not_in_the_driver(spark, monkeypatch):
+    # Made-up texts: every fourth one holds an insult.
+    rows = [(k, words(k, 40) + (" you idiot" if k % 4 == 0 else " you there"), int(k % 4 == 0)) for k in range(200)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    _, texts, toxic = zip(*[row for row in rows if crc32(str(row[0]).encode()) % 3 != 1])
+    expected = fit(pa.array(texts), np.array(toxic, float)).scores(pa.array(texts))
+    monkeypatch.setattr("dockcast.llm.toxicity.fit", None)
+    assert np.allclose(train_toxicity(known.drop("toxic"), known.drop("text")).scores(pa.array(texts)), expected)
+
+
 def test_rare_insults_are_learned():
     # Made-up texts: 36 of 1,000 hold one of four insults, each in under 1 % of them.
     insults = {k * 27: ("idiot", "moron", "cretin", "dimwit")[k % 4] for k in range(36)}
